@@ -25,6 +25,13 @@ WITH {MONTHLY_ROLLUP_CTE.strip()}
 SELECT * FROM monthly_rollup
 """
 
+STATION_MONTHLY_ROLLUP = f"""
+WITH {LANDED_DAILY_CTE.strip()}
+SELECT region, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+       {", ".join(f"avg({m}) AS {m}" for m in MONTHLY)}
+FROM landed_daily GROUP BY ALL
+"""
+
 _PARSED_MONTHLY = f"""
 SELECT {key('region')} AS region, {year('year')} AS year, CAST(month AS INTEGER) AS month,
        {", ".join(f"{num(m)} AS {m}" for m in CORE)}
