@@ -33,20 +33,21 @@ def split_daily(daily: DataFrame, locations: DataFrame) -> tuple[DataFrame, Data
     """Split raw daily readings into usable rows and quarantined rows.
 
     A row is unusable when its location or day is missing, or when the
-    location is not in the locations table. The location check is a left
-    join on the location id; Spark broadcasts the locations side when its
-    measured size allows and shuffles otherwise.
+    location is not in the locations table. Membership is a semi join (and
+    its anti join for the quarantine), so repeated location ids never
+    multiply rows and no de-duplication shuffle is needed; Spark broadcasts
+    the locations side when its measured size allows and shuffles otherwise.
     """
-    known = locations.select(F.col("location_id").alias("_known_id")).distinct()
-    tagged = daily.join(known, daily.location_id == known._known_id, "left")
-    reason = (F.when(F.col("location_id").isNull(), F.lit("null_location_id"))
-              .when(F.col("obs_date").isNull(), F.lit("null_obs_date"))
-              .when(F.col("_known_id").isNull(), F.lit("unknown_location")))
-    tagged = tagged.withColumn("_reason", reason)
-    good = tagged.filter(F.col("_reason").isNull()).select(*daily_columns(tagged))
-    bad = (tagged.filter(F.col("_reason").isNotNull())
-           .select(*daily_columns(tagged), F.col("_reason").alias("reason")))
-    return good, bad
+    known = locations.select("location_id")
+    keyed = daily.filter(F.col("location_id").isNotNull() & F.col("obs_date").isNotNull())
+    good = keyed.join(known, "location_id", "left_semi").select(*daily_columns(daily))
+    unknown = (keyed.join(known, "location_id", "left_anti")
+               .select(*daily_columns(daily), F.lit("unknown_location").alias("reason")))
+    missing = (daily.filter(F.col("location_id").isNull() | F.col("obs_date").isNull())
+               .select(*daily_columns(daily),
+                       F.when(F.col("location_id").isNull(), F.lit("null_location_id"))
+                       .otherwise(F.lit("null_obs_date")).alias("reason")))
+    return good, missing.unionByName(unknown)
 
 
 def current_daily(rows: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headed CSV without an index column.
+    """Headed CSV without an index column; white space in values is kept.
 
     ``single_file`` gathers the rows into one file; use it for small result
     tables only (coefficients, correlations), never for row-level tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
@@ -33,8 +35,10 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     columns are read as strings and cast afterwards. Without ``types`` the
     types are inferred.
     """
+    reader = (spark.read.option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if types is None:
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    df = spark.read.option("header", True).csv(path)
+        return reader.option("inferSchema", True).csv(path)
+    df = reader.csv(path)
     return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
                        for c in df.columns])
