@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,12 +96,13 @@ def unmatched_cohorts(spark: SparkSession, monthly: DataFrame, locations: DataFr
             .withColumn("matched", F.col("n_rows") > 0))
 
 
-def stage_counts(job: str, stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Row counts of several stages of one job as (job, stage, n_rows) rows."""
-    parts = [df.agg(F.count("*").alias("n_rows"))
-             .select(F.lit(job).alias("job"), F.lit(stage).alias("stage"), "n_rows")
-             for stage, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def filter_counts(job: str, df: DataFrame, stages: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Counts of several stages that are filters of one frame, in one pass.
+
+    Each stage is (name, condition); a row counts where the condition is
+    true, as ``filter`` would keep it. Returns (job, stage, n_rows) rows.
+    """
+    counts = df.agg(*[F.count_if(cond).alias(f"_n{i}") for i, (_, cond) in enumerate(stages)])
+    rows = F.array(*[F.struct(F.lit(name).alias("stage"), F.col(f"_n{i}").cast("bigint").alias("n_rows"))
+                     for i, (name, _) in enumerate(stages)])
+    return counts.select(F.lit(job).alias("job"), F.inline(rows))

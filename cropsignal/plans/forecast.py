@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import FEATURE_DISPLAY_NAMES, to_measure, to_year
 from ..operators import evaluation, labels as lab, rollup
-from ..operators.audit import stage_counts, unmatched_cohorts as cohort_report
+from ..operators.audit import filter_counts, unmatched_cohorts as cohort_report
 from ..operators.forest import ForestSpec, feature_importance, fit_forest, score
 from ..operators.panels import require_columns
 from ..schema import (AUTUMN_MONTHS, CORE_MEASURES, IMPACT_FOREST, IMPACT_THRESHOLD,
@@ -145,24 +145,30 @@ def row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     cut_u, _ = lab.split_year(incidence)
     incidence_rows = lab.training_rows(incidence, cohort_season_features(spark, base_dir),
                                        INCIDENCE_FEATURES, cut_u)
-    a = stage_counts("impact", [
-        ("read", reports),
-        ("rollup_dropped", reports.filter(F.col("region").isin(list(PROVINCE_ROLLUP_CODES)))),
-        ("labelled", impact),
-        ("train_labelled", impact.filter(F.col("year") <= cut_i)),
-        ("test_labelled", impact.filter(F.col("year") > cut_i)),
-        ("train_joined", impact_rows.filter(F.col("split") == "train")),
-        ("test_joined", impact_rows.filter(F.col("split") == "test")),
-    ])
-    b = stage_counts("incidence", [
-        ("read", t.incidence_reports),
-        ("labelled", incidence),
-        ("train_labelled", incidence.filter(F.col("year") <= cut_u)),
-        ("test_labelled", incidence.filter(F.col("year") > cut_u)),
-        ("train_joined", incidence_rows.filter(F.col("split") == "train")),
-        ("test_joined", incidence_rows.filter(F.col("split") == "test")),
-    ])
-    return a.unionByName(b)
+    everything = F.lit(True)
+    train, test = F.col("split") == "train", F.col("split") == "test"
+    a = [
+        filter_counts("impact", reports, [
+            ("read", everything),
+            ("rollup_dropped", F.col("region").isin(list(PROVINCE_ROLLUP_CODES)))]),
+        filter_counts("impact", impact, [
+            ("labelled", everything),
+            ("train_labelled", F.col("year") <= cut_i),
+            ("test_labelled", F.col("year") > cut_i)]),
+        filter_counts("impact", impact_rows, [("train_joined", train), ("test_joined", test)]),
+    ]
+    b = [
+        filter_counts("incidence", t.incidence_reports, [("read", everything)]),
+        filter_counts("incidence", incidence, [
+            ("labelled", everything),
+            ("train_labelled", F.col("year") <= cut_u),
+            ("test_labelled", F.col("year") > cut_u)]),
+        filter_counts("incidence", incidence_rows, [("train_joined", train), ("test_joined", test)]),
+    ]
+    out = a[0]
+    for part in a[1:] + b:
+        out = out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- forests

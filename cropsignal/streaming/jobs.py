@@ -86,12 +86,17 @@ def _run(stream: DataFrame, handler, run: StreamRun, available_now: bool = True,
 # ---------------------------------------------------------------- daily landing
 
 def land_daily_batch(batch: DataFrame, locations: DataFrame, out_dir: str, version: int) -> DataFrame:
-    """Lands one batch of daily readings; returns the good rows it stored."""
+    """Lands one batch of daily readings; returns the good rows it stored.
+
+    The returned frame reads the stored version back, so callers that derive
+    more from the batch (the touched months) do not repeat the de-duplication.
+    """
     good, bad = landing.split_daily(batch, locations)
     good = landing.current_daily(good).withColumn("obs_year", F.year("obs_date"))
-    daily_store(out_dir).write_version(good, version)
+    store = daily_store(out_dir)
+    store.write_version(good, version)
     daily_quarantine_store(out_dir).write_version(bad, version)
-    return good
+    return store.read_version(batch.sparkSession, version, good.schema)
 
 
 def current_daily(spark: SparkSession, out_dir: str, where=None) -> DataFrame:
@@ -164,8 +169,9 @@ def decode_batch(batch: DataFrame, out_dir: str, version: int) -> DataFrame:
     days = landing.latest_per_key(days, ["location_id", "obs_date"],
                                   [F.col("requested_at").desc(), F.col("response_id").desc()])
     days = days.withColumn("obs_year", F.year("obs_date"))
-    archive_days_store(out_dir).write_version(days, version)
-    return days
+    store = archive_days_store(out_dir)
+    store.write_version(days, version)
+    return store.read_version(batch.sparkSession, version, days.schema)
 
 
 def current_archive_days(spark: SparkSession, out_dir: str, where=None) -> DataFrame:

@@ -41,6 +41,14 @@ class VersionedTable:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.version_path(version))
 
+    def read_version(self, spark: SparkSession, version: int, schema=None) -> DataFrame:
+        """The rows one version stored, read back rather than recomputed.
+
+        ``schema`` (the written frame's) lets an empty version be read too.
+        """
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.version_path(version))
+
     def exists(self, spark: SparkSession) -> bool:
         return table_exists(spark, self.root)
 
