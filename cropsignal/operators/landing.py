@@ -69,29 +69,41 @@ def land_daily(daily: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataF
 MONTHLY_LANDED_COLUMNS = ("region", "year", "month") + CORE_MEASURES
 
 
-def parse_monthly(monthly: DataFrame) -> DataFrame:
-    """Typed delivered monthly rows: clean key, whole year, numeric measures."""
-    return monthly.select(
+def monthly_typed_columns() -> list:
+    """Delivered monthly cells typed: clean key, whole year, numeric measures."""
+    return [
         normalize_key("region").alias("region"),
         to_year("year").alias("year"),
-        F.col("month").cast("int").alias("month"),
+        F.col("month").try_cast("int").alias("month"),
         *[to_measure(m).alias(m) for m in CORE_MEASURES],
-    )
+    ]
+
+
+def monthly_reject_reason(region, year, month) -> F.Column:
+    """Why a parsed monthly row cannot be landed; NULL when it can."""
+    return (F.when(region.isNull() | (region == ""), F.lit("missing_region"))
+            .when(year.isNull(), F.lit("bad_year"))
+            .when(month.isNull(), F.lit("missing_month"))
+            .when(~month.between(1, 12), F.lit("month_out_of_range")))
 
 
 def land_monthly(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delivered monthly climate as typed rows, plus rows without a usable key.
 
     Rows equal after parsing appear once; differing rows of one key all stay.
+    Quarantined rows keep their cells as delivered (as text), so a supplier
+    can find them, with the reason: ``missing_region`` (NULL or blank),
+    ``bad_year`` (not a whole number), ``missing_month`` or
+    ``month_out_of_range`` (outside 1..12). Both sides come from one scan.
     """
-    parsed = parse_monthly(monthly)
-    reason = (F.when(F.col("region").isNull(), F.lit("null_region"))
-              .when(F.col("year").isNull(), F.lit("bad_year"))
-              .when(F.col("month").isNull(), F.lit("null_month"))
-              .when(~F.col("month").between(1, 12), F.lit("month_out_of_range")))
-    tagged = parsed.withColumn("reason", reason)
-    good = tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates()
-    bad = tagged.filter(F.col("reason").isNotNull())
+    raw = [F.col(c).cast("string").alias(f"_raw_{c}") for c in MONTHLY_LANDED_COLUMNS]
+    parsed = monthly.select(*raw, *monthly_typed_columns())
+    tagged = parsed.withColumn(
+        "reason", monthly_reject_reason(F.col("region"), F.col("year"), F.col("month")))
+    good = (tagged.filter(F.col("reason").isNull())
+            .select(*MONTHLY_LANDED_COLUMNS).dropDuplicates())
+    bad = tagged.filter(F.col("reason").isNotNull()).select(
+        *[F.col(f"_raw_{c}").alias(c) for c in MONTHLY_LANDED_COLUMNS], "reason")
     return good, bad
 
 

@@ -54,25 +54,36 @@ def triage(payloads: DataFrame) -> DataFrame:
     return parsed.select(*RESPONSE_COLUMNS, outcome_expr().alias("outcome"))
 
 
+def _arrays_present() -> F.Column:
+    """``daily.time`` and every measure array are present."""
+    ok = F.col("_body.daily.time").isNotNull()
+    for m in DAILY_MEASURES:
+        ok = ok & F.col(f"_body.daily.{m}").isNotNull()
+    return ok
+
+
 def _arrays_complete() -> F.Column:
     """Every measure array is present and as long as ``daily.time``."""
     n = F.size("_body.daily.time")
-    checks = [F.col(f"_body.daily.{m}").isNotNull() & (F.size(f"_body.daily.{m}") == n)
-              for m in DAILY_MEASURES]
-    ok = F.col("_body.daily.time").isNotNull()
-    for c in checks:
-        ok = ok & c
+    ok = _arrays_present()
+    for m in DAILY_MEASURES:
+        ok = ok & (F.size(f"_body.daily.{m}") == n)
     return ok
 
 
 def split_ok_responses(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ok responses that decode cleanly, and ok responses quarantined for
-    arrays of unequal length or a missing measure array."""
+    """Ok responses that decode cleanly, and ok responses quarantined.
+
+    A quarantined response has ``reason`` ``missing_array`` (the day list or
+    a measure array is absent) or ``unequal_length`` (a measure array is
+    not as long as the day list); it appears once however often it landed.
+    """
     parsed = with_parsed_body(payloads).withColumn("outcome", outcome_expr())
     ok = parsed.filter(F.col("outcome") == "ok").withColumn("_complete", _arrays_complete())
     good = ok.filter("_complete")
+    reason = F.when(~_arrays_present(), F.lit("missing_array")).otherwise(F.lit("unequal_length"))
     bad = (ok.filter(~F.col("_complete"))
-           .select(*RESPONSE_COLUMNS, F.lit("unequal_arrays").alias("reason"))
+           .select(*RESPONSE_COLUMNS, reason.alias("reason"))
            .dropDuplicates(["response_id"]))
     return good, bad
 

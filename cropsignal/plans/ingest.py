@@ -14,8 +14,9 @@ from ..operators import landing, payloads, rollup
 from ..operators.audit import daily_coverage, monthly_parse_errors as parse_errors
 from ..operators.audit import region_key_map as key_map
 from ..schema import MONTHLY_MEASURES
+from ..session import input_tag, work_dir
 from ..sources.archive import request_plan
-from ..sources.files import write_csv, write_table
+from ..sources.files import read_csv, write_csv, write_table
 from ..sources.tables import Tables
 
 
@@ -33,6 +34,18 @@ def daily_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad
 
 
+def archive_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ok archive responses that cannot be decoded into days, with the reason."""
+    _, bad = payloads.split_ok_responses(Tables(spark, base_dir).weather_payloads)
+    return bad
+
+
+def monthly_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered monthly rows without a usable region, year or month, as delivered."""
+    _, bad = landing.land_monthly(Tables(spark, base_dir).monthly_climate)
+    return bad
+
+
 def land_monthly_climate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered US monthly climate as typed, clean rows."""
     good, _ = landing.land_monthly(Tables(spark, base_dir).monthly_climate)
@@ -75,6 +88,26 @@ def all_regions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return ca.unionByName(us, allowMissingColumns=True).select(*cols)
 
 
+MONTHLY_CSV_TYPES = {"region": "string", "year": "int", "month": "int",
+                     **{m: "double" for m in MONTHLY_MEASURES}}
+
+
+def monthly_climate_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly rollup written as headed CSV, sorted by region, year and
+    month, and read back typed.
+
+    The file is what analysts and other tools consume; reading it back proves
+    the export round-trips. It goes under the session's shared work folder,
+    one folder per input set, replaced on a rerun. The sort is a range
+    partitioning, so the part files are in order and no single task holds
+    the whole table.
+    """
+    path = f"{work_dir(spark)}/monthly_climate_csv-{input_tag(base_dir)}"
+    monthly = monthly_climate_rollup(spark, base_dir)
+    write_csv(monthly.orderBy("region", "year", "month"), path)
+    return read_csv(spark, path, MONTHLY_CSV_TYPES)
+
+
 def archive_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """One daily-archive request per location over the study period."""
     return request_plan(Tables(spark, base_dir).locations)

@@ -3,13 +3,43 @@
 from __future__ import annotations
 
 from .sql_parts import (ARCHIVE_DAYS_CTE, CORE, DAILY, LANDED_DAILY_CTE, MONTHLY,
-                        MONTHLY_ROLLUP_CTE, TRIAGE_CTE, cols, key, num, trim_ws, year, NUMBER)
+                        MONTHLY_ROLLUP_CTE, TRIAGE_CTE, cols, key, nan_null, num, trim_ws, year,
+                        NUMBER)
 
 LAND_DAILY_OBSERVATIONS = f"""
 WITH {LANDED_DAILY_CTE.strip()}
 SELECT obs_id, location_id, region, obs_date, {cols(DAILY)}, ingested_at FROM landed_daily
 """
 
+DAILY_QUARANTINE = f"""
+SELECT obs_id, location_id, region, obs_date,
+       {", ".join(f"{nan_null(m)} AS {m}" for m in DAILY)}, ingested_at,
+       CASE WHEN location_id IS NULL THEN 'null_location_id'
+            WHEN obs_date IS NULL THEN 'null_obs_date'
+            ELSE 'unknown_location' END AS reason
+FROM daily_obs
+WHERE location_id IS NULL OR obs_date IS NULL
+   OR location_id NOT IN (SELECT location_id FROM locations WHERE location_id IS NOT NULL)
+"""
+
+_ARRAY_MISSING = " OR ".join(
+    f"json_type(body::JSON, '$.daily.{m}') IS DISTINCT FROM 'ARRAY'" for m in ("time",) + DAILY)
+_ARRAY_LENGTHS_EQUAL = " AND ".join(
+    f"json_array_length(body::JSON, '$.daily.{m}') = json_array_length(body::JSON, '$.daily.time')"
+    for m in DAILY)
+
+ARCHIVE_QUARANTINE = f"""
+WITH {TRIAGE_CTE.strip()},
+ok AS (
+  SELECT r.* FROM responses r JOIN triaged t ON r.response_id = t.response_id
+  WHERE t.outcome = 'ok'
+)
+SELECT response_id, location_id, region, start_date, end_date, attempt, status, requested_at,
+       CASE WHEN {_ARRAY_MISSING} THEN 'missing_array' ELSE 'unequal_length' END AS reason
+FROM ok
+WHERE ({_ARRAY_MISSING}) OR NOT ({_ARRAY_LENGTHS_EQUAL})
+"""
+
 TRIAGE_WEATHER_PAYLOADS = f"""
 WITH {TRIAGE_CTE.strip()}
 SELECT * FROM triaged
@@ -25,6 +55,9 @@ WITH {MONTHLY_ROLLUP_CTE.strip()}
 SELECT * FROM monthly_rollup
 """
 
+# The CSV export read back holds exactly the rollup's rows.
+MONTHLY_CLIMATE_CSV = MONTHLY_CLIMATE_ROLLUP
+
 STATION_MONTHLY_ROLLUP = f"""
 WITH {LANDED_DAILY_CTE.strip()}
 SELECT region, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
@@ -33,13 +66,27 @@ FROM landed_daily GROUP BY ALL
 """
 
 _PARSED_MONTHLY = f"""
-SELECT {key('region')} AS region, {year('year')} AS year, CAST(month AS INTEGER) AS month,
+SELECT {key('region')} AS region, {year('year')} AS year, TRY_CAST(month AS INTEGER) AS month,
        {", ".join(f"{num(m)} AS {m}" for m in CORE)}
 FROM monthly_climate"""
 
 LAND_MONTHLY_CLIMATE = f"""
 SELECT DISTINCT * FROM ({_PARSED_MONTHLY})
-WHERE region IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12
+WHERE region IS NOT NULL AND region <> '' AND year IS NOT NULL AND month BETWEEN 1 AND 12
+"""
+
+_MONTHLY_KEYS = ("region", "year", "month") + CORE
+
+MONTHLY_QUARANTINE = f"""
+SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _MONTHLY_KEYS)}, reason FROM (
+  SELECT *,
+         CASE WHEN {key('region')} IS NULL OR {key('region')} = '' THEN 'missing_region'
+              WHEN {year('year')} IS NULL THEN 'bad_year'
+              WHEN TRY_CAST(month AS INTEGER) IS NULL THEN 'missing_month'
+              WHEN TRY_CAST(month AS INTEGER) NOT BETWEEN 1 AND 12 THEN 'month_out_of_range'
+         END AS reason
+  FROM monthly_climate)
+WHERE reason IS NOT NULL
 """
 
 

@@ -14,6 +14,10 @@ from tests.conftest import data_root
 
 CASES = [
     ("land_daily_observations", ingest.land_daily_observations, ingest_sql.LAND_DAILY_OBSERVATIONS),
+    ("daily_quarantine", ingest.daily_quarantine, ingest_sql.DAILY_QUARANTINE),
+    ("archive_quarantine", ingest.archive_quarantine, ingest_sql.ARCHIVE_QUARANTINE),
+    ("monthly_quarantine", ingest.monthly_quarantine, ingest_sql.MONTHLY_QUARANTINE),
+    ("monthly_climate_csv", ingest.monthly_climate_csv, ingest_sql.MONTHLY_CLIMATE_CSV),
     ("triage_weather_payloads", ingest.triage_weather_payloads, ingest_sql.TRIAGE_WEATHER_PAYLOADS),
     ("decode_archive_days", ingest.decode_archive_days, ingest_sql.DECODE_ARCHIVE_DAYS),
     ("monthly_climate_rollup", ingest.monthly_climate_rollup, ingest_sql.MONTHLY_CLIMATE_ROLLUP),
