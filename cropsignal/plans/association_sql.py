@@ -62,7 +62,11 @@ SELECT variable, coalesce(varies, false) AS varies FROM (
 """
 
 # Two-sided Student-t p-values through the finite series for whole degrees of
-# freedom (Abramowitz and Stegun 26.7.3-26.7.4).
+# freedom (Abramowitz and Stegun 26.7.3-26.7.4). The series gives p as one
+# minus a sum close to one, so tails below about 1e-15 come out as rounding
+# noise (0, or a few units of 1e-16 either side). Ranking treats p under 1e-12
+# as tied and falls through to |t|: every measure shares the panel's n, so
+# larger |t| is exactly smaller p.
 CORRELATION_STUDY = f"""
 WITH {_PANEL_CTE.strip()},
 stats AS (
@@ -115,7 +119,8 @@ SELECT variable,
          WHEN 'temperature_2m_min' THEN 'Temperature 2M Min'
        END AS label,
        n, r AS pearson_r, p_value,
-       CAST(row_number() OVER (ORDER BY p_value ASC NULLS LAST, t DESC, variable) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY CASE WHEN p_value < 1e-12 THEN 0.0 ELSE p_value END
+                                        ASC NULLS LAST, t DESC, variable) AS INTEGER) AS rank
 FROM p
 """
 

@@ -103,11 +103,15 @@ def monthly_climate_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     the whole table.
     """
     path = f"{work_dir(spark)}/monthly_climate_csv-{input_tag(base_dir)}"
-    monthly = monthly_climate_rollup(spark, base_dir)
-    write_csv(monthly.orderBy("region", "year", "month"), path)
+    export_monthly_csv(monthly_climate_rollup(spark, base_dir), path)
     return read_csv(spark, path, MONTHLY_CSV_TYPES)
 
 
+def export_monthly_csv(monthly: DataFrame, path: str) -> None:
+    """A monthly table as headed CSV in (region, year, month) order."""
+    write_csv(monthly.orderBy("region", "year", "month"), path)
+
+
 def archive_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """One daily-archive request per location over the study period."""
     return request_plan(Tables(spark, base_dir).locations)
@@ -172,5 +176,5 @@ def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, st
     landed_days = spark.read.parquet(paths["archive_days"])
     monthly = rollup.monthly_rollup(rollup.daily_union(landed_daily, landed_days))
     paths["monthly_csv"] = f"{out}/monthly_csv"
-    write_csv(monthly.orderBy("region", "year", "month"), paths["monthly_csv"])
+    export_monthly_csv(monthly, paths["monthly_csv"])
     return paths
