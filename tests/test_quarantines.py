@@ -124,3 +124,14 @@ def test_monthly_csv_is_written_in_key_order(spark):
     assert keys == sorted(keys)
     assert len(keys) == ingest.monthly_climate_rollup(spark, base).count()
     assert all(os.path.basename(f.removeprefix("file:")).startswith("part-") for f in files)
+
+
+def test_every_daily_row_is_either_kept_or_quarantined(spark, scratch_dir):
+    from cropsignal.operators import landing
+    from cropsignal.sources.tables import Tables
+
+    _build_folder(scratch_dir)
+    t = Tables(spark, scratch_dir)
+    good, bad = landing.split_daily(t.daily_obs, t.locations)
+    assert good.count() + bad.count() == t.daily_obs.count()
+    assert good.join(bad.select("obs_id"), "obs_id", "left_semi").count() == 0
