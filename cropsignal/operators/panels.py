@@ -80,16 +80,16 @@ def stress_panel(province_impact: DataFrame, province_climate: DataFrame,
     require_columns(province_climate, PROVINCE_CLIMATE_REQUIRED, "province climate table")
     climate = province_climate.select(
         normalize_key("province").alias("_clim_province"),
-        F.col("year").cast("int").alias("_clim_year"),
-        *[F.col(c).cast("double").alias(c) if c in province_climate.columns
+        to_year("year").alias("_clim_year"),
+        *[F.col(c).try_cast("double").alias(c) if c in province_climate.columns
           else F.lit(None).cast("double").alias(c)
           for c in PROVINCE_CLIMATE_REQUIRED[2:] + PROVINCE_CLIMATE_OPTIONAL],
     )
     impact = province_impact.select(
         normalize_key("prov_code").alias("prov_code"),
         F.col("province").alias("province_name"),
-        F.col("year").cast("int").alias("year"),
-        F.col("pathogen_impact").cast("double").alias("pathogen_impact"),
+        to_year("year").alias("year"),
+        F.col("pathogen_impact").try_cast("double").alias("pathogen_impact"),
     ).filter(F.col("prov_code").isin(list(provinces)))
     joined = impact.join(
         climate,

@@ -244,3 +244,19 @@ def test_stress_panel_fails_early_on_missing_columns(spark):
     climate = spark.createDataFrame([("AB", 2000)], "province string, year int")
     with pytest.raises(ValueError, match="province"):
         panels.stress_panel(impact, climate)
+
+
+def test_stress_panel_reads_text_typed_tables(spark):
+    text = "string"
+    impact = spark.createDataFrame(
+        [("AB", "Alberta", "2000.0", "0.5"), ("AB", "Alberta", "2001", "n/a"),
+         ("MB", "Manitoba", "20x1", "0.2"), ("sk ", "Sask", "2000", "0.3")],
+        f"prov_code {text}, province {text}, year {text}, pathogen_impact {text}")
+    climate = spark.createDataFrame(
+        [("AB", "2000", "25.0", "2.0", "0.5"), ("AB", "2001", "24.0", "1.0", "0.4"),
+         ("MB", "2001", "23.0", "1.0", "0.0"), ("SK", "2000", "bad", "1.0", "0.5")],
+        f"province {text}, year {text}, temperature_2m_max_core_mayaug {text}, "
+        f"vapour_pressure_deficit_max_core_mayaug {text}, soil_moisture_0_to_7cm_mean_core_mayaug {text}")
+    rows = panels.stress_panel(impact, climate).collect()
+    assert [(r.prov_code, r.year, r.pathogen_impact, r.moisture_stress) for r in rows] == [
+        ("AB", 2000, 0.5, 4.0)]
