@@ -157,3 +157,15 @@ def fetch_state(payloads: DataFrame, locations: DataFrame,
                      F.lit(0).alias("next_pause_seconds")))
     return state.unionByName(never).withColumn(
         "next_pause_seconds", F.col("next_pause_seconds").cast("int"))
+
+
+def remaining_requests(plan: DataFrame, state: DataFrame) -> DataFrame:
+    """Planned requests that a restarted fetch still has to make.
+
+    Drops every request whose state is ``done`` or ``gave_up``; pending ones
+    and requests never asked stay. Both sides are keyed by location and date
+    range, and an anti join keeps the plan's rows as they are.
+    """
+    key = ["location_id", "start_date", "end_date"]
+    finished = state.filter(F.col("state") != "pending").select(*key)
+    return plan.join(finished, key, "left_anti")

@@ -15,7 +15,8 @@ from ..operators.audit import daily_coverage, monthly_parse_errors as parse_erro
 from ..operators.audit import region_key_map as key_map
 from ..schema import MONTHLY_MEASURES
 from ..session import input_tag, work_dir
-from ..sources.archive import request_plan
+from ..sources.archive import Transport, fetch_responses, request_plan
+from ..sources.bundle import table_exists
 from ..sources.files import read_csv, write_csv, write_table
 from ..sources.tables import Tables
 
@@ -123,6 +124,25 @@ def resume_archive_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.fetch_state(t.weather_payloads, t.locations)
 
 
+def run_archive_fetch(spark: SparkSession, locations: DataFrame, landed_dir: str,
+                      transport: Transport | None = None, **fetch_options) -> DataFrame:
+    """Fetches the archive for every planned request not yet finished and lands
+    the raw responses by appending them to ``landed_dir``.
+
+    The landed responses are the fetch state: after a stop, a rerun derives
+    which requests are done or given up from them and calls only the rest,
+    so finished requests are never fetched twice. Returns the landed table.
+    ``fetch_options`` go to ``sources.archive.fetch_responses``.
+    """
+    plan = request_plan(locations)
+    if table_exists(spark, landed_dir):
+        state = payloads.fetch_state(spark.read.parquet(landed_dir), locations)
+        plan = payloads.remaining_requests(plan, state)
+    fetched = fetch_responses(plan, transport, **fetch_options)
+    fetched.write.mode("append").parquet(landed_dir)
+    return spark.read.parquet(landed_dir)
+
+
 def daily_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days, locations and missing core measures per region and year."""
     return daily_coverage(land_daily_observations(spark, base_dir))

@@ -96,3 +96,35 @@ def test_request_plan_covers_every_located_row(spark):
     for r in plan:
         assert r.daily_variables[0] == "temperature_2m_mean" and len(r.daily_variables) == 11
         assert "timezone=America%2FEdmonton" in r.request_url
+
+
+def test_archive_fetch_resumes_only_unfinished_requests(spark, scratch_dir):
+    from cropsignal.operators.payloads import fetch_state
+    from cropsignal.plans.ingest import run_archive_fetch
+
+    locations = spark.read.parquet(f"{data_root()}/sf0.001/locations.parquet")
+    plan = request_plan(locations).select("location_id", "start_date", "end_date",
+                                          "request_url").collect()
+    ok_first = {r.request_url for i, r in enumerate(plan) if i % 2 == 0}
+    landed = f"{scratch_dir}/responses"
+
+    def first(url):
+        # Made-up archive behaviour for the test: half the requests are throttled.
+        if url in ok_first:
+            return 200, '{"daily": {"time": ["2000-01-01"]}}'
+        return 429, '{"error": true, "reason": "Too many concurrent requests"}'
+
+    def second(url):
+        # Made-up archive behaviour for the test: every request answers.
+        return 200, '{"daily": {"time": ["2000-01-02"]}}'
+
+    options = dict(concurrency=2, max_attempts=1, sleep=lambda s: None)
+    run_archive_fetch(spark, locations, landed, first, **options)
+    out = run_archive_fetch(spark, locations, landed, second, **options)
+
+    key = lambda r: (r.location_id, r.start_date, r.end_date)
+    refetched = {key(r) for r in out.filter(F.col("body").contains("2000-01-02")).collect()}
+    assert refetched == {key(r) for r in plan if r.request_url not in ok_first}
+    assert out.count() == len(plan) + len(refetched)
+    states = {r.state for r in fetch_state(out, locations).collect()}
+    assert states == {"done"}
