@@ -201,28 +201,33 @@ def _write_metrics(scored: DataFrame, out: str, labels, empty_row_as_null: bool,
             write_table(evaluation.roc_auc(scored), f"{out}/roc_auc")
 
 
+def _landed_rows(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Writes the labelled training and test rows under the job folder and reads
+    them back, so the forest's many passes, and any recovery after a lost
+    executor, start from this small table instead of the daily readings."""
+    write_table(rows, f"{out}/training_rows")
+    return spark.read.parquet(f"{out}/training_rows")
+
+
 def run_impact_forecast(spark: SparkSession, base_dir: str, out_dir: str,
                         spec: ForestSpec = IMPACT_SPEC,
                         threshold: float = IMPACT_THRESHOLD) -> str:
     """Fits the Canadian forest, scores the held-out years and writes every output.
 
-    Writes ``scored`` (hold-out rows), ``metrics/*``, ``importance`` (CSV
+    Writes ``training_rows``, ``scored`` (hold-out rows), ``metrics/*``, ``importance`` (CSV
     and Parquet) and the model bundle under ``bundle``.
     """
     out = out_dir.rstrip("/")
     labels = impact_labels(spark, base_dir, threshold)
     cut, _ = lab.split_year(labels)
-    rows = lab.training_rows(labels, season_features(spark, base_dir), IMPACT_FEATURES, cut)
-    rows = rows.persist()
-    try:
-        train = rows.filter(F.col("split") == "train")
-        test = rows.filter(F.col("split") == "test")
-        model = fit_forest(train, IMPACT_FEATURES, spec)
-        scored = score(model, test, IMPACT_FEATURES).select(
-            "report_id", "region", "year", "label", "prediction", "score")
-        write_table(scored, f"{out}/scored")
-    finally:
-        rows.unpersist()
+    rows = _landed_rows(spark, lab.training_rows(
+        labels, season_features(spark, base_dir), IMPACT_FEATURES, cut), out)
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test")
+    model = fit_forest(train, IMPACT_FEATURES, spec)
+    scored = score(model, test, IMPACT_FEATURES).select(
+        "report_id", "region", "year", "label", "prediction", "score")
+    write_table(scored, f"{out}/scored")
     scored = spark.read.parquet(f"{out}/scored")
     _write_metrics(scored, f"{out}/metrics", None, empty_row_as_null=False, with_roc=True)
     importance = feature_importance(spark, model, IMPACT_FEATURES)
@@ -245,16 +250,13 @@ def run_incidence_forecast(spark: SparkSession, base_dir: str, out_dir: str,
     labels = incidence_labels(spark, base_dir)
     cut, _ = lab.split_year(labels)
     features = cohort_season_features(spark, base_dir, states)
-    rows = lab.training_rows(labels, features, INCIDENCE_FEATURES, cut).persist()
-    try:
-        train = rows.filter(F.col("split") == "train")
-        test = rows.filter(F.col("split") == "test")
-        model = fit_forest(train, INCIDENCE_FEATURES, spec)
-        scored = score(model, test, INCIDENCE_FEATURES).select(
-            "report_id", "region", "year", "label", "prediction", "score")
-        write_table(scored, f"{out}/scored")
-    finally:
-        rows.unpersist()
+    rows = _landed_rows(spark, lab.training_rows(labels, features, INCIDENCE_FEATURES, cut), out)
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test")
+    model = fit_forest(train, INCIDENCE_FEATURES, spec)
+    scored = score(model, test, INCIDENCE_FEATURES).select(
+        "report_id", "region", "year", "label", "prediction", "score")
+    write_table(scored, f"{out}/scored")
     scored = spark.read.parquet(f"{out}/scored")
     _write_metrics(scored, f"{out}/metrics", (0, 1), empty_row_as_null=True, with_roc=False)
     bundle_dir = f"{out}/bundle"
