@@ -15,6 +15,7 @@ from ..operators import panels, rollup, stats
 from ..operators.audit import measure_display_names as display_names
 from ..operators.landing import clean_impact_reports as current_impact
 from ..schema import MONTHLY_MEASURES, SUMMER_MONTHS
+from ..session import ensure_checkpoint_dir
 from ..sources.files import write_csv
 from ..sources.tables import Tables
 from .ingest import monthly_climate_rollup
@@ -56,11 +57,11 @@ def standardized_predictors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impact_regression(spark: SparkSession, base_dir: str) -> stats.OlsFit:
     """Least squares of impact on the standardised season means."""
-    z = standardized_predictors(spark, base_dir).cache()
-    try:
-        return stats.ols_fit(z, MONTHLY_MEASURES, "pathogen_impact")
-    finally:
-        z.unpersist()
+    # The fit makes two passes; a reliable checkpoint in the shared folder
+    # keeps them (and any recovery) from re-reading the daily readings.
+    ensure_checkpoint_dir(spark)
+    z = standardized_predictors(spark, base_dir).checkpoint()
+    return stats.ols_fit(z, MONTHLY_MEASURES, "pathogen_impact")
 
 
 def regression_summary(spark: SparkSession, base_dir: str) -> DataFrame:

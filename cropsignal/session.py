@@ -39,6 +39,22 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set under the work folder if unset.
+
+    Reliable ``DataFrame.checkpoint()`` and MLlib's periodic checkpoints need
+    it; a session that names only ``spark.cropsignal.workDir`` gets
+    ``<work dir>/checkpoints``.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_dir(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
+
+
 def input_tag(*parts) -> str:
     """Short stable tag for a set of inputs and parameters.
 
