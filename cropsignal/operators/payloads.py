@@ -49,9 +49,16 @@ def outcome_expr() -> F.Column:
 
 
 def triage(payloads: DataFrame) -> DataFrame:
-    """One row per distinct response with its outcome: ok, throttled, failed or retry."""
-    parsed = with_parsed_body(payloads.dropDuplicates(["response_id"]))
-    return parsed.select(*RESPONSE_COLUMNS, outcome_expr().alias("outcome"))
+    """One row per distinct response with its outcome: ok, throttled, failed or retry.
+
+    The outcome is computed on every landed row before repeated copies of a
+    response are dropped: copies are identical, so they get the same outcome,
+    and the de-duplication shuffle then carries the few small columns instead
+    of the response bodies, which are most of the table's bytes.
+    """
+    outcomes = with_parsed_body(payloads).select(*RESPONSE_COLUMNS,
+                                                 outcome_expr().alias("outcome"))
+    return outcomes.dropDuplicates(["response_id"])
 
 
 def _arrays_present() -> F.Column:
