@@ -7,7 +7,7 @@ so triage and decoding share one parse and all of it runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,3 +176,26 @@ def remaining_requests(plan: DataFrame, state: DataFrame) -> DataFrame:
     key = ["location_id", "start_date", "end_date"]
     finished = state.filter(F.col("state") != "pending").select(*key)
     return plan.join(finished, key, "left_anti")
+
+
+def coverage_gaps(plan: DataFrame, days: DataFrame) -> DataFrame:
+    """Ranges of planned days that no decoded archive day covers.
+
+    ``plan`` has one row per (location, start_date, end_date) to cover and
+    ``days`` the decoded (location_id, obs_date) rows. Each planned range is
+    expanded to its days, the covered days are removed with an anti join, and
+    runs of consecutive missing days become one row each: a day minus its
+    place among the location's missing days is constant along a run. The
+    window holds at most one location's planned days, however many responses
+    that location has, so a location with many responses cannot overload a task.
+    """
+    wanted = plan.select("location_id", "region",
+                         F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    covered = days.select("location_id", F.col("obs_date").alias("day")).distinct()
+    missing = wanted.join(covered, ["location_id", "day"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("location_id").orderBy("day"))
+    runs = missing.withColumn("_run", F.date_sub("day", place))
+    return (runs.groupBy("location_id", "region", "_run")
+            .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"),
+                 F.count("*").alias("n_days"))
+            .drop("_run"))

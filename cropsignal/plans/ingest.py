@@ -143,6 +143,20 @@ def run_archive_fetch(spark: SparkSession, locations: DataFrame, landed_dir: str
     return spark.read.parquet(landed_dir)
 
 
+def remaining_archive_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive location, the ranges of its study period without decoded days.
+
+    A restarted fetch requests exactly these ranges. Only locations fed from
+    the archive are planned; a range ends where decoded days resume.
+    """
+    t = Tables(spark, base_dir)
+    archive_locations = t.locations.filter(F.col("feed") == "archive")
+    plan = request_plan(archive_locations).select("location_id", "region", "start_date",
+                                                   "end_date")
+    days, _ = payloads.decode_days(t.weather_payloads)
+    return payloads.coverage_gaps(plan, days)
+
+
 def daily_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days, locations and missing core measures per region and year."""
     return daily_coverage(land_daily_observations(spark, base_dir))

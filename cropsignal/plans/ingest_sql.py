@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ..schema import CA_START_DATE, STUDY_END_DATE, US_START_DATE
 from .sql_parts import (ARCHIVE_DAYS_CTE, CORE, DAILY, LANDED_DAILY_CTE, MONTHLY,
                         MONTHLY_ROLLUP_CTE, TRIAGE_CTE, cols, key, nan_null, num, trim_ws, year,
                         NUMBER)
@@ -140,6 +141,34 @@ FROM locations
 WHERE feed = 'archive' AND location_id NOT IN (SELECT location_id FROM weather_payloads)
 """
 
+REMAINING_ARCHIVE_DAYS = f"""
+WITH {ARCHIVE_DAYS_CTE.strip()},
+plan AS (
+  SELECT location_id, region,
+         CASE WHEN country = 'CA' THEN DATE '{CA_START_DATE}' ELSE DATE '{US_START_DATE}' END
+           AS start_date,
+         DATE '{STUDY_END_DATE}' AS end_date
+  FROM locations WHERE feed = 'archive' AND lat IS NOT NULL AND lon IS NOT NULL
+),
+wanted AS (
+  SELECT location_id, region,
+         CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM plan
+),
+missing AS (
+  SELECT w.* FROM wanted w
+  WHERE NOT EXISTS (SELECT 1 FROM archive_days a
+                    WHERE a.location_id = w.location_id AND a.obs_date = w.day)
+),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY location_id ORDER BY day) AS INTEGER)
+           AS run
+  FROM missing
+)
+SELECT location_id, region, min(day) AS gap_start, max(day) AS gap_end, count(*) AS n_days
+FROM runs GROUP BY location_id, region, run
+"""
+
 DAILY_COVERAGE_REPORT = f"""
 WITH {LANDED_DAILY_CTE.strip()}
 SELECT region, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS n_rows,

@@ -260,3 +260,21 @@ def test_stress_panel_reads_text_typed_tables(spark):
     rows = panels.stress_panel(impact, climate).collect()
     assert [(r.prov_code, r.year, r.pathogen_impact, r.moisture_stress) for r in rows] == [
         ("AB", 2000, 0.5, 4.0)]
+
+
+def test_coverage_gaps_are_maximal_runs_of_missing_days(spark):
+    import datetime as dt
+
+    from cropsignal.operators.payloads import coverage_gaps
+
+    d = lambda day: dt.date(2001, 1, day)
+    plan = spark.createDataFrame(
+        [(1, "R1", d(1), d(10)), (2, "R2", d(1), d(3)), (3, "R3", d(5), d(6))],
+        "location_id long, region string, start_date date, end_date date")
+    days = spark.createDataFrame(
+        [(1, d(3)), (1, d(4)), (1, d(4)), (1, d(8)), (2, d(1)), (2, d(2)), (2, d(3)),
+         (4, d(1))],
+        "location_id long, obs_date date")
+    got = sorted(tuple(r) for r in coverage_gaps(plan, days).collect())
+    assert got == [(1, "R1", d(1), d(2), 2), (1, "R1", d(5), d(7), 3), (1, "R1", d(9), d(10), 2),
+                   (3, "R3", d(5), d(6), 2)]

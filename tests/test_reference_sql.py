@@ -26,6 +26,7 @@ CASES = [
     ("clean_incidence_reports", ingest.clean_incidence_reports, ingest_sql.CLEAN_INCIDENCE_REPORTS),
     ("all_regions_monthly", ingest.all_regions_monthly, ingest_sql.ALL_REGIONS_MONTHLY),
     ("resume_archive_fetch", ingest.resume_archive_fetch, ingest_sql.RESUME_ARCHIVE_FETCH),
+    ("remaining_archive_days", ingest.remaining_archive_days, ingest_sql.REMAINING_ARCHIVE_DAYS),
     ("daily_coverage_report", ingest.daily_coverage_report, ingest_sql.DAILY_COVERAGE_REPORT),
     ("monthly_parse_errors", ingest.monthly_parse_errors, ingest_sql.MONTHLY_PARSE_ERRORS),
     ("region_key_map", ingest.region_key_map, ingest_sql.REGION_KEY_MAP),
@@ -55,7 +56,8 @@ CASES = [
 
 
 # Core chain re-checked at a second scale.
-AT_SCALE = {"land_daily_observations", "decode_archive_days", "monthly_climate_rollup",
+AT_SCALE = {"land_daily_observations", "remaining_archive_days", "decode_archive_days",
+            "monthly_climate_rollup",
             "correlation_study", "cohort_season_features", "impact_training_rows"}
 
 
