@@ -94,7 +94,7 @@ def land_monthly(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
     Quarantined rows keep their cells as delivered (as text), so a supplier
     can find them, with the reason: ``missing_region`` (NULL or blank),
     ``bad_year`` (not a whole number), ``missing_month`` or
-    ``month_out_of_range`` (outside 1..12). Both sides come from one scan.
+    ``month_out_of_range`` (outside 1..12).
     """
     raw = [F.col(c).cast("string").alias(f"_raw_{c}") for c in MONTHLY_LANDED_COLUMNS]
     parsed = monthly.select(*raw, *monthly_typed_columns())

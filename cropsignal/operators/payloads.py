@@ -88,7 +88,8 @@ def split_ok_responses(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = with_parsed_body(payloads).withColumn("outcome", outcome_expr())
     ok = parsed.filter(F.col("outcome") == "ok").withColumn("_complete", _arrays_complete())
     good = ok.filter("_complete")
-    reason = F.when(~_arrays_present(), F.lit("missing_array")).otherwise(F.lit("unequal_length"))
+    reason = (F.when(~_arrays_present(), F.lit("missing_array"))
+              .otherwise(F.lit("unequal_length")))
     bad = (ok.filter(~F.col("_complete"))
            .select(*RESPONSE_COLUMNS, reason.alias("reason"))
            .dropDuplicates(["response_id"]))

@@ -256,7 +256,8 @@ def test_stress_panel_reads_text_typed_tables(spark):
         [("AB", "2000", "25.0", "2.0", "0.5"), ("AB", "2001", "24.0", "1.0", "0.4"),
          ("MB", "2001", "23.0", "1.0", "0.0"), ("SK", "2000", "bad", "1.0", "0.5")],
         f"province {text}, year {text}, temperature_2m_max_core_mayaug {text}, "
-        f"vapour_pressure_deficit_max_core_mayaug {text}, soil_moisture_0_to_7cm_mean_core_mayaug {text}")
+        f"vapour_pressure_deficit_max_core_mayaug {text}, "
+        f"soil_moisture_0_to_7cm_mean_core_mayaug {text}")
     rows = panels.stress_panel(impact, climate).collect()
     assert [(r.prov_code, r.year, r.pathogen_impact, r.moisture_stress) for r in rows] == [
         ("AB", 2000, 0.5, 4.0)]

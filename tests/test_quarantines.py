@@ -69,8 +69,9 @@ def _build_folder(target: str) -> None:
                     [rid, loc, region, body])
     measures = ", ".join(["'1.0'"] * len(CORE_MEASURES))
     for region_v, year_v, month_v, _ in BAD_MONTHLY:
-        con.execute(f"INSERT INTO monthly_climate (region, year, month, {', '.join(CORE_MEASURES)}) "
-                    f"VALUES (?, ?, ?, {measures})", [region_v, year_v, month_v])
+        con.execute(f"INSERT INTO monthly_climate (region, year, month, "
+                    f"{', '.join(CORE_MEASURES)}) VALUES (?, ?, ?, {measures})",
+                    [region_v, year_v, month_v])
     con.execute("INSERT INTO daily_obs (obs_id, location_id, region, obs_date, ingested_at) "
                 "SELECT 99999001, -5, 'NOWHERE', DATE '2001-01-01', ingested_at "
                 "FROM daily_obs LIMIT 1")
