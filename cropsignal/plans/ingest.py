@@ -153,8 +153,9 @@ def remaining_archive_days(spark: SparkSession, base_dir: str) -> DataFrame:
     archive_locations = t.locations.filter(F.col("feed") == "archive")
     plan = request_plan(archive_locations).select("location_id", "region", "start_date",
                                                    "end_date")
-    days, _ = payloads.decode_days(t.weather_payloads)
-    return payloads.coverage_gaps(plan, days)
+    # Which response won a day does not matter here, only that one decoded it.
+    good, _ = payloads.split_ok_responses(t.weather_payloads)
+    return payloads.coverage_gaps(plan, payloads.explode_days(good))
 
 
 def daily_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
