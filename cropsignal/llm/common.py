@@ -44,3 +44,13 @@ def small_batches(spark: SparkSession) -> None:
 
 def text_or_empty(name: str = "text"):
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def draw(df: DataFrame, most: int, *ties: str) -> DataFrame:
+    """At most ``most`` rows of ``df``, those with the lowest hashes of their ``text``.
+
+    The hashes are ranked first, without the texts, so that few texts travel.
+    """
+    drawn = F.xxhash64("text")
+    last = df.select(drawn.alias("drawn")).orderBy("drawn").limit(most).agg(F.max("drawn")).first()[0]
+    return df.where(drawn <= F.lit(last).cast("long")).orderBy(drawn, *ties).limit(most)

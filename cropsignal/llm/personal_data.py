@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsignal.llm.common import land, small_batches, text_or_empty
+from cropsignal.llm.common import draw, land, small_batches, text_or_empty
 from cropsignal.llm.semi_markov import SemiMarkovModel
 from cropsignal.session import ship_package
 
@@ -165,8 +165,7 @@ def examples(texts: list[str], seed: int = 7) -> list[tuple[list[str], list[Span
 
 def learn(docs: DataFrame) -> SemiMarkovModel:
     """Fits the model on at most SAMPLE_DOCUMENTS texts with a digit, drawn by a hash of the text."""
-    texts = (docs.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9]"))
-             .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS))
+    texts = draw(docs.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9]")), SAMPLE_DOCUMENTS)
     model = SemiMarkovModel(KINDS, span_features, MOST_WORDS)
     ship_package(docs.sparkSession)
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsignal.llm.common import land, small_batches, text_or_empty
+from cropsignal.llm.common import draw, land, small_batches, text_or_empty
 from cropsignal.session import ship_package
 
 # Labelled documents that the text classifier is fitted on, at most.
@@ -108,8 +108,8 @@ def learn(labelled: DataFrame) -> QualityModel:
     def extract(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).astype(np.int32) for t in texts])
 
-    sample = (labelled.where("good is not null").select(text_or_empty().alias("text"), "good")
-              .orderBy(F.xxhash64("text"), "good").limit(SAMPLE_DOCUMENTS))
+    sample = draw(labelled.where("good is not null").select(text_or_empty().alias("text"), "good"),
+                  SAMPLE_DOCUMENTS, "good")
     rows = land(sample, "quality-sample").select(extract("text").alias("f"), "good").toPandas()
     return QualityModel(*fit([np.asarray(f) for f in rows["f"]], rows["good"].to_numpy(dtype=float)))
 
