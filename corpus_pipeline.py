@@ -18,7 +18,8 @@ from cropsignal.llm.common import documents, land
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts: well written and not toxic."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", "source", "lang")
-    judged = quality.judge(quality.score(rows, queries.text_quality(spark, folder)), "source", "lang")
+    scored = land(quality.score(rows, queries.text_quality(spark, folder)), "scored-documents")
+    judged = quality.judge(scored, "source", "lang")
     return judged.where("quality.keep").select("row.*")
 
 

@@ -53,7 +53,7 @@ def features(text: str) -> np.ndarray:
                                  len(names)))
 
 
-def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 300, penalty: float = 1.0) -> tuple[np.ndarray, float]:
+def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 150, penalty: float = 1.0) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression on the presence of features."""
     weights = np.zeros(FEATURES)
     if len(good) == 0 or good.min() == good.max():
@@ -151,8 +151,8 @@ def judge(scored: DataFrame, host: str, path: str, strength: float = 50.0, least
     ``document`` is the probability by the text alone, ``host`` and ``path`` the rates of the
     sites named by those columns. ``good`` moves the document's log-odds by how far its path's
     differ from the whole corpus's; ``keep`` is good >= ``least``. Repeated rows agree. The rows
-    are read twice, for the records and for the result: land them first if they
-    are narrow; with texts, scoring again costs less than storing.
+    are read twice, for the records and for the result, so land them first, or they are
+    scored twice.
     """
     sites = [F.col(f"`{host}`").cast("string").alias("host"), F.col(f"`{path}`").cast("string").alias("path")]
     records = site_records(scored.select(*sites, "log_odds"), strength).select(

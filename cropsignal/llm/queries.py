@@ -52,10 +52,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, folder: str) -> quality.QualityModel:
-    """A classifier fitted on the labelled documents of ``folder``: those of good quality that are not toxic are good."""
+    """A classifier fitted on the labelled documents of ``folder``: those of good quality that are not toxic are good.
+
+    Which ones are used is drawn from the labels by a hash of the id, so only their texts are gathered.
+    """
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    labels = read_table(spark, folder, "labels").select("doc_id", good.alias("good"))
-    return quality.learn(documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").select("doc_id", good.alias("good")).where("good is not null")
+    drawn = land(labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(quality.SAMPLE_DOCUMENTS), "drawn-labels")
+    return quality.learn(land(documents(spark, folder).select("doc_id", "text").join(drawn, "doc_id"), "labelled-texts"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
