@@ -36,11 +36,6 @@ def trimmed(c) -> Column:
     return F.regexp_replace(_col(c).cast("string"), EDGE_SPACE, "")
 
 
-def is_plain_number(c) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return trimmed(c).rlike(PLAIN_NUMBER)
-
-
 def to_measure(c) -> Column:
     """Parse a measure written as text; anything but a plain number is NULL.
 
@@ -62,6 +57,15 @@ def to_year(c) -> Column:
     return F.when((d % 1) == 0, d.try_cast("int"))
 
 
+def typed_cell(c, kind: str) -> Column:
+    """A text cell as ``kind``, by the rules for measures and years; what doesn't fit is NULL."""
+    if kind in ("double", "float"):
+        return to_measure(c).cast(kind)
+    if kind in ("int", "integer", "bigint", "long"):
+        return F.when((to_measure(c) % 1) == 0, F.regexp_replace(trimmed(c), r"\.0*$", "").try_cast(kind))
+    return _col(c).try_cast(kind)
+
+
 def moisture_stress(vpd, soil) -> Column:
     """Vapour pressure deficit per unit of soil moisture; NULL when moisture is 0."""
     return F.try_divide(_col(vpd), F.when(_col(soil) != 0, _col(soil)))
@@ -97,7 +101,7 @@ def title_words(c) -> Column:
         tokens,
         lambda t: F.when(
             t.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20))),
+            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2)))),
         ).otherwise(t),
     )
     return F.array_join(cased, "")

@@ -42,8 +42,8 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _TOL:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function of {a}, {b} at {x} does not converge")
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -99,10 +99,3 @@ def t_p_value_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student-t p-value, vectorised over an Arrow batch."""
     return pd.Series([t_two_sided_p(_to_float(a), _to_float(b)) for a, b in zip(t, df)],
                      dtype="float64")
-
-
-@F.pandas_udf(T.DoubleType())
-def t_quantile_udf(q: pd.Series, df: pd.Series) -> pd.Series:
-    """Student-t quantile, vectorised over an Arrow batch."""
-    return pd.Series([t_quantile(_to_float(a), _to_float(b)) for a, b in zip(q, df)],
-                     dtype="float64")

@@ -27,12 +27,15 @@ RESPONSE_COLUMNS = ("response_id", "location_id", "region", "start_date", "end_d
 
 
 def with_parsed_body(payloads: DataFrame) -> DataFrame:
-    """Adds ``_is_object`` (the body is a JSON object) and the parsed ``_body``."""
-    return payloads.select(
-        "*",
-        F.json_object_keys("body").isNotNull().alias("_is_object"),
-        F.from_json("body", BODY_SCHEMA).alias("_body"),
-    )
+    """Adds ``_is_object`` (the body is one JSON object, nothing after it) and the parsed ``_body``.
+
+    They pass through ``inline``, which keeps later filters from parsing the body again.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = F.col("body").rlike(r"^\s*\{") & one_value
+    parsed = F.struct(F.coalesce(is_object, F.lit(False)).alias("_is_object"),
+                      F.from_json("body", BODY_SCHEMA).alias("_body"))
+    return payloads.select("*", F.inline(F.array(parsed)))
 
 
 def outcome_expr() -> F.Column:

@@ -87,13 +87,15 @@ def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     literals, so the rows themselves are never shuffled.
     """
     stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)],
+                   *[(F.min(c) == F.max(c)).alias(f"c{i}") for i, c in enumerate(cols)]).first()
     out = []
     for c in df.columns:
         if c in cols:
             i = list(cols).index(c)
             m, s = stats[f"m{i}"], stats[f"s{i}"]
-            if m is None or s is None or s == 0 or math.isnan(s):
+            # Merged partial sums leave a constant a tiny deviation, so it is told by its range.
+            if m is None or s is None or stats[f"c{i}"] or s == 0 or math.isnan(s):
                 out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
             else:
                 out.append(((F.col(c) - F.lit(m)) / F.lit(s)).alias(c))

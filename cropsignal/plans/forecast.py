@@ -13,7 +13,6 @@ training features, as in the study design this follows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -31,7 +30,7 @@ from ..schema import (AUTUMN_MONTHS, CORE_MEASURES, IMPACT_FOREST, IMPACT_THRESH
 from ..session import input_tag, work_dir
 from ..sources import bundle
 from ..sources.files import write_csv, write_table
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables, stored_files, table_path
 from .ingest import monthly_climate_rollup
 
 IMPACT_SPEC = ForestSpec(**IMPACT_FOREST)
@@ -269,13 +268,10 @@ def run_incidence_forecast(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def _job_dir(spark: SparkSession, name: str, base_dir: str, *params) -> str:
-    stamp = []
-    for t in ("impact_reports", "incidence_reports", "daily_obs", "weather_payloads",
-              "monthly_climate", "locations"):
-        p = table_path(base_dir, t)
-        if os.path.exists(p):
-            st = os.stat(p)
-            stamp.append((t, st.st_size, int(st.st_mtime)))
+    """A folder named by the job's parameters and the state of its input files."""
+    stamp = [stored_files(spark, table_path(base_dir, t))
+             for t in ("impact_reports", "incidence_reports", "daily_obs", "weather_payloads",
+                       "monthly_climate", "locations")]
     return f"{work_dir(spark)}/{name}-{input_tag(base_dir, stamp, *params)}"
 
 

@@ -1,8 +1,7 @@
 """Streaming and incremental versions of the landing jobs over a folder of tables.
 
-Each function streams one input table of the folder (a file source filtered
-to that table's file name, so new files of the same name pattern are picked
-up as they land), runs until everything available is processed, and returns
+Each function streams one input table of the folder: a table stored as a folder of part
+files, whose later parts are picked up as they land, or a single file. It runs until everything available is processed, and returns
 the table the job keeps current. Outputs and checkpoints live under the
 session's work folder, named by the inputs, so a rerun resumes from the
 saved progress instead of starting over.
@@ -14,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import input_tag, work_dir
-from ..sources.tables import Tables, read_table
+from ..sources.tables import Tables, read_table, stored_files, table_path
 from ..streaming import incremental, jobs
 
 
 def _stream_of(spark: SparkSession, base_dir: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     schema = read_table(spark, base_dir, table).schema
+    path = table_path(base_dir, table)
+    if any(name.rpartition("/")[0].endswith(f"/{table}.parquet") for name, *_ in stored_files(spark, path)):
+        return jobs.file_stream(spark, path, schema, None, max_files_per_trigger)
     return jobs.file_stream(spark, base_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 

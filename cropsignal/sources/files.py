@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import typed_cell
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headed CSV without an index column; white space in values is kept.
@@ -40,5 +42,5 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     if types is None:
         return reader.option("inferSchema", True).csv(path)
     df = reader.csv(path)
-    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
+    return df.select(*[typed_cell(f"`{c}`", types[c]).alias(c) if c in types else F.col(c)
                        for c in df.columns])

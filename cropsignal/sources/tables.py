@@ -21,6 +21,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The data files of a table as (path, size, time of change), on whatever store holds it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if store.exists(hadoop):
+        files = store.listFiles(hadoop, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One input table. Parquet keeps pushdown and column pruning available."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import typed_cell
 from ..session import ship_package
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -101,5 +102,5 @@ def read_workbooks(spark: SparkSession, folder: str, types: Mapping[str, str],
     columns = list(types)
     schema = "source_file string, " + ", ".join(f"`{c}` string" for c in columns)
     text = files.mapInPandas(_decode(columns), schema)
-    return text.select("source_file", *[F.col(f"`{c}`").try_cast(t).alias(c)
+    return text.select("source_file", *[typed_cell(f"`{c}`", t).alias(c)
                                         for c, t in types.items()])

@@ -1,7 +1,7 @@
 """Incremental upkeep of the monthly table from an ingest high-water mark.
 
 Each run takes the daily readings ingested, and the archive responses
-requested, after the stored high-water marks (up to an optional bound), lands
+requested, from the stored high-water marks on (up to an optional bound), lands
 them as one new version, recomputes only the months they touch and then
 records the new marks. The marks are written last: a run that stops before
 that point is simply repeated under the same version number, rewriting its
@@ -36,7 +36,10 @@ def read_state(spark: SparkSession, out_dir: str):
 
 def upsert_monthly(spark: SparkSession, daily: DataFrame, responses: DataFrame,
                    locations: DataFrame, out_dir: str, until: datetime | None = None) -> int:
-    """Merges readings newer than the stored marks (and not after ``until``).
+    """Merges readings from the stored marks on (and not after ``until``).
+
+    Rows of exactly a mark's time are read again, since more of them may have been delivered
+    later; landing keeps one of each.
 
     Returns the version written. The first run starts from empty marks, so
     ``upsert_monthly(..., until=T)`` builds the table as of T and a later
@@ -48,9 +51,9 @@ def upsert_monthly(spark: SparkSession, daily: DataFrame, responses: DataFrame,
     new_daily = daily
     new_responses = responses
     if state is not None and state["daily_mark"] is not None:
-        new_daily = new_daily.filter(F.col("ingested_at") > F.lit(state["daily_mark"]))
+        new_daily = new_daily.filter(F.col("ingested_at") >= F.lit(state["daily_mark"]))
     if state is not None and state["payload_mark"] is not None:
-        new_responses = new_responses.filter(F.col("requested_at") > F.lit(state["payload_mark"]))
+        new_responses = new_responses.filter(F.col("requested_at") >= F.lit(state["payload_mark"]))
     if until is not None:
         new_daily = new_daily.filter(F.col("ingested_at") <= F.lit(until))
         new_responses = new_responses.filter(F.col("requested_at") <= F.lit(until))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import landing, payloads, rollup
-from ..schema import MONTHLY_MEASURES
+from ..schema import DAILY_MEASURES, MONTHLY_MEASURES
 from .store import VersionedTable
 
 
@@ -45,6 +45,10 @@ def archive_days_store(root: str) -> VersionedTable:
                           ["obs_year"])
 
 
+def archive_quarantine_store(root: str) -> VersionedTable:
+    return VersionedTable(f"{root}/archive_quarantine", ["response_id"], [])
+
+
 def impact_store(root: str) -> VersionedTable:
     return VersionedTable(f"{root}/impact", ["region", "year"],
                           [F.col("reported_on").desc_nulls_last(), F.col("report_id").desc()])
@@ -123,14 +127,16 @@ def refresh_months(spark: SparkSession, touched: DataFrame, out_dir: str, versio
                    archive_dir: str | None = None) -> None:
     """Recomputes the touched (region, year, month) rows from the current landed days.
 
-    Reads only the observation years the batch touched (partition pruning),
-    then keeps the touched months with a semi join.
+    Reads only the observation years the batch touched (partition pruning), and of them
+    the touched calendar months, before repeated readings are dropped; the regions' own
+    months are then kept with a semi join.
     """
     months = touched.select("region", "year", "month").distinct()
-    years = [r["year"] for r in months.select("year").distinct().collect()]
-    if not years:
+    dates = [(r["year"], r["month"]) for r in months.select("year", "month").distinct().collect()]
+    if not dates:
         return
-    where = F.col("obs_year").isin(years)
+    where = (F.col("obs_year").isin(sorted({y for y, _ in dates}))
+             & (F.year("obs_date") * 12 + F.month("obs_date")).isin([12 * y + m for y, m in dates]))
     days = current_daily(spark, out_dir, where).select("region", "obs_date", *MONTHLY_MEASURES)
     if archive_dir is not None and archive_days_store(archive_dir).exists(spark):
         archive = current_archive_days(spark, archive_dir, where)
@@ -164,7 +170,7 @@ def decode_batch(batch: DataFrame, out_dir: str, version: int) -> DataFrame:
     VersionedTable(f"{out_dir}/triage", ["response_id"], []).write_version(
         payloads.triage(batch), version)
     good, bad = payloads.split_ok_responses(batch)
-    VersionedTable(f"{out_dir}/archive_quarantine", [], []).write_version(bad, version)
+    archive_quarantine_store(out_dir).write_version(bad, version)
     days = payloads.explode_days(good)
     days = landing.latest_per_key(days, ["location_id", "obs_date"],
                                   [F.col("requested_at").desc(), F.col("response_id").desc()])
@@ -176,7 +182,11 @@ def decode_batch(batch: DataFrame, out_dir: str, version: int) -> DataFrame:
 
 def current_archive_days(spark: SparkSession, out_dir: str, where=None) -> DataFrame:
     """Decoded archive days: the winning response of every (location, day)."""
-    return archive_days_store(out_dir).current(spark, where).drop("requested_at", "obs_year")
+    kinds = {"location_id": "bigint", "region": "string", "obs_date": "date",
+             **dict.fromkeys(DAILY_MEASURES, "double"), "response_id": "bigint",
+             "requested_at": "timestamp", "obs_year": "int"}
+    schema = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in kinds.items())).schema
+    return archive_days_store(out_dir).current(spark, where, schema).drop("requested_at", "obs_year")
 
 
 def current_triage(spark: SparkSession, out_dir: str) -> DataFrame:

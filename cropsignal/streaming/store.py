@@ -7,7 +7,7 @@ A replayed batch after a failure therefore overwrites its own earlier
 attempt instead of adding rows twice. Readers resolve the current row of each
 key across versions with the same rule the batch jobs use, and partition
 columns below the version (for example the observation year) keep reads of a
-time range pruned. ``compact`` folds all versions into one new version.
+time range pruned.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.landing import latest_per_key
 from ..sources.bundle import table_exists
@@ -52,18 +53,21 @@ class VersionedTable:
     def exists(self, spark: SparkSession) -> bool:
         return table_exists(spark, self.root)
 
-    def all_rows(self, spark: SparkSession) -> DataFrame:
-        """Every stored row of every version, with its ``version`` column."""
-        return spark.read.option("basePath", self.root).parquet(self.root)
+    def all_rows(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """Every stored row of every version, with its ``version`` column.
 
-    def current(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        ``schema`` (the rows') lets a table whose versions are all empty be read.
+        """
+        reader = spark.read.option("basePath", self.root)
+        if schema is not None:
+            reader = reader.schema(StructType([*schema.fields, StructField(VERSION, LongType())]))
+        return reader.parquet(self.root)
+
+    def current(self, spark: SparkSession, where: Column | None = None,
+                schema: StructType | None = None) -> DataFrame:
         """The current row per key: first under the ordering, later versions first on ties."""
-        rows = self.all_rows(spark)
+        rows = self.all_rows(spark, schema)
         if where is not None:
             rows = rows.filter(where)
         order = self.order + [F.col(VERSION).desc()]
         return latest_per_key(rows, self.keys, order).drop(VERSION)
-
-    def compact(self, spark: SparkSession, version: int) -> None:
-        """Writes the current rows as one new version; older versions can then be archived."""
-        self.write_version(self.current(spark), version)
