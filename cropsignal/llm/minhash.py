@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsignal.llm.common import land, small_batches, text_or_empty
-from cropsignal.llm.components import components
 from cropsignal.session import ship_package
 
 SHINGLE = 5
@@ -141,3 +140,39 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             .withColumn("more", compare("print", "next_print", "edited"))
             .select("doc_id", "n_chars", "edited", F.col("print").alias("fingerprint"),
                     F.col("more.edited").alias("edited_fingerprint"), "more.near_edited", "more.near_next"))
+
+
+def similar_texts(docs: DataFrame, is_query: Column) -> DataFrame:
+    """Texts whose Jaccard similarity of shingles to a query's text is SIMILAR or more.
+
+    Returns query_id, doc_id and similarity. Equal texts stand under their smallest doc_id, on
+    either side, and a text isn't its own partner. Signatures are cut into bands, texts that share one are joined,
+    and each pair's similarity is then counted on the whole texts. NULL texts and
+    texts without words have no partners.
+    """
+    ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
+
+    @F.pandas_udf("array<long>")
+    def bands(texts: pd.Series) -> pd.Series:
+        import xxhash
+
+        cut = lambda minima: [minima[i * BAND:(i + 1) * BAND].tobytes() for i in range(BANDS)]
+        return pd.Series([[xxhash.xxh3_64_intdigest(b, seed=i) - (1 << 63) for i, b in enumerate(cut(signature(t)))]
+                          for t in texts])
+
+    @F.pandas_udf("double")
+    def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
+        pairs = [(shingles(a), shingles(b)) for a, b in zip(left, right)]
+        shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs]
+        return pd.Series([n / (len(a) + len(b) - n) for n, (a, b) in zip(shared, pairs)], dtype="float64")
+
+    texts = land(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "text", is_query.alias("asked"))
+                 .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("asked").alias("asked")), "distinct-texts")
+    cut = land(texts.select("doc_id", "asked", F.explode(bands("text")).alias("band")), "bands")
+    pairs = (cut.where("asked").select(F.col("doc_id").alias("query_id"), "band").join(cut.select("doc_id", "band"), "band")
+             .where("query_id != doc_id").select("query_id", "doc_id").distinct())
+    asked = texts.select(F.col("doc_id").alias("query_id"), F.col("text").alias("query_text"))
+    return (pairs.join(asked, "query_id").join(texts.select("doc_id", "text"), "doc_id")
+            .select("query_id", "doc_id", jaccard("query_text", "text").alias("similarity"))
+            .where(F.col("similarity") >= SIMILAR))

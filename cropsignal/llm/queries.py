@@ -117,3 +117,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = passages.remove_repeated(documents(spark, folder))
     return left.select("doc_id", "n_words", "n_removed",
                        F.when(F.col("kept").isNull(), F.lower(F.hex("digest"))).otherwise(F.sha2("kept", 256)).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts that share most of their five-word runs with a document whose id is divisible by 50."""
+    return minhash.similar_texts(documents(spark, folder), F.col("doc_id") % 50 == 0)

@@ -250,3 +250,18 @@ def test_repeated_passages_equal_a_full_comparison(spark):
            for r in passages.remove_repeated(clashing(table(spark, rows))).collect()}
     assert got == want
     assert passages.remove_repeated(table(spark, [])).count() == 0
+
+
+def test_similar_texts_equal_a_full_comparison(spark):
+    base = prose(3, 200).split()
+    edited = [" ".join(base[:i] + ["edit"] + base[i + 1:-(5 * k) or None]) for k, i in enumerate(range(10, 190, 20))]
+    rows = odd_rows() + [row(100 + i, t) for i, t in enumerate(edited)] + [row(200, edited[0])]
+    first = {}
+    for doc, text in sorted(texts(rows)):
+        if text.split():
+            first.setdefault(text, doc)
+    cut = {doc: set(minhash.shingles(text).tolist()) for text, doc in first.items()}
+    want = {(a, b) for a in cut for b in cut if a != b and len(cut[a] & cut[b]) >= 0.8 * len(cut[a] | cut[b])}
+    found = minhash.similar_texts(clashing(table(spark, rows)), F.col("doc_id") % 2 == 0).collect()
+    assert want and {(r["query_id"], r["doc_id"]) for r in found} == {p for p in want if p[0] % 2 == 0}
+    assert minhash.similar_texts(table(spark, []), F.lit(True)).count() == 0
