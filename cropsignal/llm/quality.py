@@ -128,10 +128,10 @@ def site_records(evidence: DataFrame, strength: float = 50.0) -> DataFrame:
     probability = 1 / (1 + F.exp(-F.col("log_odds")))
     paths = land(evidence.groupBy("host", "path").agg(F.sum(probability).alias("good"), F.count("*").alias("n")),
                  "path-records")
-    total = paths.agg(((F.coalesce(F.sum("good"), F.lit(0.0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("prior"))
-    hosts = (paths.groupBy("host").agg(F.sum("good").alias("g"), F.sum("n").alias("m")).crossJoin(F.broadcast(total))
-             .select(F.col("host").alias("of"), "prior",
-                     ((F.col("g") + strength * F.col("prior")) / (F.col("m") + strength)).alias("host_rate")))
+    good, n = paths.agg(F.sum("good"), F.sum("n")).first()
+    prior = F.lit(((good or 0.0) + 1) / ((n or 0) + 2))
+    hosts = paths.groupBy("host").agg(((F.sum("good") + strength * prior) / (F.sum("n") + strength)).alias("host_rate"))
+    hosts = hosts.select(F.col("host").alias("of"), prior.alias("prior"), "host_rate")
     return land(paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).select(
         "host", "path", "prior", "host_rate",
         ((F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("path_rate")), "site-records")
