@@ -2,6 +2,7 @@
 
     python -m cropsignal ingest      <input folder> <output folder>
     python -m cropsignal association <input folder> <output folder>
+    python -m cropsignal drivers     <input folder> <output folder>
     python -m cropsignal province    <input folder> <output folder>
     python -m cropsignal impact      <input folder> <output folder>
     python -m cropsignal incidence   <input folder> <output folder>
@@ -22,11 +23,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from .plans import association, forecast, ingest, province
+from .plans import association, forecast, ingest, province, seasons
 
 JOBS: dict[str, Callable[[SparkSession, str, str], object]] = {
     "ingest": ingest.run_ingest,
     "association": association.run_association_study,
+    "drivers": seasons.run_driver_study,
     "province": province.run_province_panel,
     "impact": forecast.run_impact_forecast,
     "incidence": forecast.run_incidence_forecast,

@@ -35,6 +35,33 @@ def varying_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked
 
 
+def _with_p_value(rows: DataFrame) -> DataFrame:
+    """Rows of n and pearson_r with their two-sided p_value and |t| (``_abs_t``)."""
+    # Rounding can push |r| a hair past 1; clamp before deriving t.
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("pearson_r")))
+    dof = F.col("n") - 2
+    t = F.when(F.abs(r) >= 1.0, F.lit(float("inf")))\
+        .otherwise(r * F.sqrt(F.try_divide(dof.cast("double"), 1.0 - r * r)))
+    rows = rows.withColumn("pearson_r", r).withColumn("_abs_t", F.abs(t))
+    p = (F.when(F.col("n") <= 2, F.lit(1.0))
+         .when(F.abs(F.col("pearson_r")) >= 1.0, F.lit(0.0))
+         .otherwise(t_p_value_udf(F.col("_abs_t"), dof.cast("double"))))
+    return rows.withColumn("p_value", p)
+
+
+def correlations_by(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Pearson r of x with y within each group of ``keys``: the keys, n, pearson_r, p_value.
+
+    Both columns must be free of nulls. Groups where x or y is constant give no row. The moments
+    combine on the map side, so a group with many rows costs no single task more.
+    """
+    ship_package(df.sparkSession)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    groups = df.groupBy(*keys).agg(F.count("*").alias("n"), varies.alias("_varies"), r.alias("pearson_r"))
+    return _with_p_value(groups.filter("_varies")).select(*keys, "n", "pearson_r", "p_value")
+
+
 def correlation_screen(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
     """Pearson r of each varying x with y, its two-sided p-value and a rank.
 
@@ -56,17 +83,7 @@ def correlation_screen(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
         F.struct(F.lit(x).alias("variable"), F.col(f"_v{i}").alias("varies"),
                  F.col(f"_r{i}").alias("pearson_r"))
         for i, x in enumerate(xs)])))
-    rows = rows.filter(F.col("_y_varies") & F.col("varies"))
-    # Rounding can push |r| a hair past 1; clamp before deriving t.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("pearson_r")))
-    dof = F.col("n") - 2
-    t = F.when(F.abs(r) >= 1.0, F.lit(float("inf")))\
-        .otherwise(r * F.sqrt(F.try_divide(dof.cast("double"), 1.0 - r * r)))
-    rows = rows.withColumn("pearson_r", r).withColumn("_abs_t", F.abs(t))
-    p = (F.when(F.col("n") <= 2, F.lit(1.0))
-         .when(F.abs(F.col("pearson_r")) >= 1.0, F.lit(0.0))
-         .otherwise(t_p_value_udf(F.col("_abs_t"), dof.cast("double"))))
-    rows = rows.withColumn("p_value", p)
+    rows = _with_p_value(rows.filter(F.col("_y_varies") & F.col("varies")))
     # One row per variable: ranking these few rows on one partition is cheap.
     order = Window.orderBy(F.col("p_value").asc_nulls_last(), F.col("_abs_t").desc_nulls_last(),
                            F.col("variable"))
