@@ -13,6 +13,10 @@ outputs under ``<output folder>/<job>``. The session comes from
 ``SparkSession.builder.getOrCreate()``, so master, memory and the shared
 checkpoint folder are set the usual way (``spark-submit --conf ...``). The
 written paths are printed as one JSON object.
+
+The association, drivers and impact jobs start from monthly climate. ``all`` gives them the
+table that its ingest job stored, and ``--monthly <path>`` names one from an
+earlier run; otherwise each makes it again from the daily readings.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import SparkSession
 
 from .plans import association, forecast, ingest, province, seasons
 
-JOBS: dict[str, Callable[[SparkSession, str, str], object]] = {
+JOBS: dict[str, Callable[..., object]] = {
     "ingest": ingest.run_ingest,
     "association": association.run_association_study,
     "drivers": seasons.run_driver_study,
@@ -35,11 +39,22 @@ JOBS: dict[str, Callable[[SparkSession, str, str], object]] = {
 }
 
 
-def run(spark: SparkSession, job: str, in_dir: str, out_dir: str) -> dict[str, object]:
-    """Runs one job, or every job for ``all``; returns what each one wrote."""
-    names = list(JOBS) if job == "all" else [job]
-    out = out_dir.rstrip("/")
-    return {name: JOBS[name](spark, in_dir, f"{out}/{name}") for name in names}
+# Jobs that can start from the stored monthly table.
+FROM_MONTHLY = ("association", "drivers", "impact")
+
+
+def run(spark: SparkSession, job: str, in_dir: str, out_dir: str, monthly: str | None = None) -> dict[str, object]:
+    """Runs one job, or every job for ``all``; returns what each one wrote.
+
+    ``monthly`` is the path of a stored monthly table for the jobs that can start from one.
+    """
+    out, written = out_dir.rstrip("/"), {}
+    for name in list(JOBS) if job == "all" else [job]:
+        stored = {"monthly": spark.read.parquet(monthly)} if monthly and name in FROM_MONTHLY else {}
+        written[name] = JOBS[name](spark, in_dir, f"{out}/{name}", **stored)
+        if name == "ingest":
+            monthly = monthly or written[name]["monthly"]
+    return written
 
 
 def main(argv: Sequence[str] | None = None) -> dict[str, object]:
@@ -47,8 +62,9 @@ def main(argv: Sequence[str] | None = None) -> dict[str, object]:
     parser.add_argument("job", choices=[*JOBS, "all"])
     parser.add_argument("input", help="folder of input Parquet tables")
     parser.add_argument("output", help="folder the job writes under")
+    parser.add_argument("--monthly", help="stored monthly table to start from, as the ingest job writes it")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cropsignal-{args.job}").getOrCreate()
-    written = run(spark, args.job, args.input, args.output)
+    written = run(spark, args.job, args.input, args.output, args.monthly)
     print(json.dumps(written, sort_keys=True))
     return written

@@ -3,6 +3,9 @@
 Season means per region-year are joined to the impact reports, then ranked
 by Pearson correlation and fitted jointly by least squares on standardised
 predictors. Only aggregated statistics leave the executors.
+
+``monthly`` is the stored monthly rollup; without it the studies make it from
+the daily readings.
 """
 
 from __future__ import annotations
@@ -22,20 +25,20 @@ from .ingest import monthly_climate_rollup
 
 
 def season_means(spark: SparkSession, base_dir: str,
-                 months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
+                 months: Sequence[int] = SUMMER_MONTHS, monthly: DataFrame | None = None) -> DataFrame:
     """Mean season climate per region and year, no imputation."""
-    return rollup.season_means(monthly_climate_rollup(spark, base_dir), months)
+    return rollup.season_means(monthly_climate_rollup(spark, base_dir) if monthly is None else monthly, months)
 
 
-def correlation_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+def correlation_panel(spark: SparkSession, base_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """Every impact report with its region's season means, complete rows only."""
     return panels.correlation_panel(Tables(spark, base_dir).impact_reports,
-                                    season_means(spark, base_dir))
+                                    season_means(spark, base_dir, monthly=monthly))
 
 
-def correlation_study(spark: SparkSession, base_dir: str) -> DataFrame:
+def correlation_study(spark: SparkSession, base_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """Season measures ranked by their Pearson association with impact."""
-    panel = correlation_panel(spark, base_dir)
+    panel = correlation_panel(spark, base_dir, monthly)
     return stats.correlation_screen(panel, MONTHLY_MEASURES, "pathogen_impact")
 
 
@@ -45,22 +48,22 @@ def varying_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.varying_columns(panel, [*MONTHLY_MEASURES, "pathogen_impact"])
 
 
-def regression_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+def regression_panel(spark: SparkSession, base_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     return panels.regression_panel(Tables(spark, base_dir).impact_reports,
-                                   season_means(spark, base_dir))
+                                   season_means(spark, base_dir, monthly=monthly))
 
 
-def standardized_predictors(spark: SparkSession, base_dir: str) -> DataFrame:
+def standardized_predictors(spark: SparkSession, base_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """The regression panel with each season measure as a population z-score."""
-    return stats.standardize(regression_panel(spark, base_dir), MONTHLY_MEASURES)
+    return stats.standardize(regression_panel(spark, base_dir, monthly), MONTHLY_MEASURES)
 
 
-def impact_regression(spark: SparkSession, base_dir: str) -> stats.OlsFit:
+def impact_regression(spark: SparkSession, base_dir: str, monthly: DataFrame | None = None) -> stats.OlsFit:
     """Least squares of impact on the standardised season means."""
     # The fit makes two passes; a reliable checkpoint in the shared folder
     # keeps them (and any recovery) from re-reading the daily readings.
     ensure_checkpoint_dir(spark)
-    z = standardized_predictors(spark, base_dir).checkpoint()
+    z = standardized_predictors(spark, base_dir, monthly).checkpoint()
     return stats.ols_fit(z, MONTHLY_MEASURES, "pathogen_impact")
 
 
@@ -90,12 +93,13 @@ def region_stress_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return panels.region_stress_panel(impact, season_means(spark, base_dir))
 
 
-def run_association_study(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+def run_association_study(spark: SparkSession, base_dir: str, out_dir: str,
+                          monthly: DataFrame | None = None) -> dict[str, str]:
     """Writes the ranked correlations and the regression tables as headed CSV."""
     out = out_dir.rstrip("/")
-    fit = impact_regression(spark, base_dir)
+    fit = impact_regression(spark, base_dir, monthly)
     tables = {
-        "correlations": correlation_study(spark, base_dir).orderBy("rank"),
+        "correlations": correlation_study(spark, base_dir, monthly).orderBy("rank"),
         "regression_summary": stats.ols_summary(spark, fit),
         "regression_coefficients": stats.ols_coefficients(spark, fit).orderBy("rank"),
         "regression_intervals": stats.ols_intervals(spark, fit),

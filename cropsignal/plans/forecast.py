@@ -56,9 +56,12 @@ def cascade_impute_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_features(spark: SparkSession, base_dir: str,
-                    months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
-    """Canadian classifier features per region and year over May-August."""
-    return rollup.season_features(monthly_climate_rollup(spark, base_dir), months)
+                    months: Sequence[int] = SUMMER_MONTHS, monthly: DataFrame | None = None) -> DataFrame:
+    """Canadian classifier features per region and year over May-August.
+
+    ``monthly`` is the stored monthly rollup; without it, it is made from the daily readings.
+    """
+    return rollup.season_features(monthly_climate_rollup(spark, base_dir) if monthly is None else monthly, months)
 
 
 def cohort_season_features(spark: SparkSession, base_dir: str,
@@ -210,7 +213,7 @@ def _landed_rows(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
 
 def run_impact_forecast(spark: SparkSession, base_dir: str, out_dir: str,
                         spec: ForestSpec = IMPACT_SPEC,
-                        threshold: float = IMPACT_THRESHOLD) -> str:
+                        threshold: float = IMPACT_THRESHOLD, monthly: DataFrame | None = None) -> str:
     """Fits the Canadian forest, scores the held-out years and writes every output.
 
     Writes ``training_rows``, ``scored`` (hold-out rows), ``metrics/*``, ``importance`` (CSV
@@ -220,7 +223,7 @@ def run_impact_forecast(spark: SparkSession, base_dir: str, out_dir: str,
     labels = impact_labels(spark, base_dir, threshold)
     cut, _ = lab.split_year(labels)
     rows = _landed_rows(spark, lab.training_rows(
-        labels, season_features(spark, base_dir), IMPACT_FEATURES, cut), out)
+        labels, season_features(spark, base_dir, monthly=monthly), IMPACT_FEATURES, cut), out)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = fit_forest(train, IMPACT_FEATURES, spec)

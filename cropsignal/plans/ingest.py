@@ -81,9 +81,13 @@ def monthly_climate_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup.monthly_rollup(days)
 
 
-def all_regions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One monthly table for both countries, stacked by column name."""
-    ca = monthly_climate_rollup(spark, base_dir).withColumn("country", F.lit("CA"))
+def all_regions_monthly(spark: SparkSession, base_dir: str, monthly: DataFrame | None = None) -> DataFrame:
+    """One monthly table for both countries, stacked by column name.
+
+    ``monthly`` is the rollup if it is stored already; else it is made from the daily readings.
+    """
+    monthly = monthly_climate_rollup(spark, base_dir) if monthly is None else monthly
+    ca = monthly.withColumn("country", F.lit("CA"))
     us = land_monthly_climate(spark, base_dir).withColumn("country", F.lit("US"))
     cols = ["country", "region", "year", "month", *MONTHLY_MEASURES]
     return ca.unionByName(us, allowMissingColumns=True).select(*cols)
@@ -185,7 +189,8 @@ def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, st
     """Lands every raw input once and writes the monthly table.
 
     Decoded archive days are landed as a table, so later jobs read them
-    instead of decoding (or fetching) the responses again.
+    instead of decoding (or fetching) the responses again. The studies and
+    forecasts take the table at ``monthly`` in place of the daily readings.
     """
     t = Tables(spark, base_dir)
     out = out_dir.rstrip("/")
@@ -209,7 +214,9 @@ def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, st
     write_table(monthly_bad, paths["us_monthly_quarantine"])
     landed_daily = spark.read.parquet(paths["daily"]).drop("obs_year")
     landed_days = spark.read.parquet(paths["archive_days"])
-    monthly = rollup.monthly_rollup(rollup.daily_union(landed_daily, landed_days))
+    paths["monthly"] = f"{out}/monthly"
+    write_table(rollup.monthly_rollup(rollup.daily_union(landed_daily, landed_days)), paths["monthly"])
+    monthly = spark.read.parquet(paths["monthly"])
     paths["monthly_csv"] = f"{out}/monthly_csv"
     export_monthly_csv(monthly, paths["monthly_csv"])
     return paths

@@ -32,11 +32,12 @@ def season_window_search(spark: SparkSession, base_dir: str) -> DataFrame:
                                  disease_outcomes(spark, base_dir))
 
 
-def run_driver_study(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+def run_driver_study(spark: SparkSession, base_dir: str, out_dir: str,
+                     monthly: DataFrame | None = None) -> dict[str, str]:
     """Stores the monthly table of both countries, then ranks the measures found in it as headed CSV."""
     out = out_dir.rstrip("/")
     paths = {"monthly": f"{out}/all_regions_monthly", "drivers": f"{out}/climate_drivers"}
-    write_table(all_regions_monthly(spark, base_dir), paths["monthly"])
+    write_table(all_regions_monthly(spark, base_dir, monthly), paths["monthly"])
     ranked = seasons.climate_drivers(spark.read.parquet(paths["monthly"]), Tables(spark, base_dir).locations,
                                      disease_outcomes(spark, base_dir))
     write_csv(ranked.orderBy("country", "rank"), paths["drivers"], single_file=True)

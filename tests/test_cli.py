@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cropsignal import cli
+from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
 
 
@@ -30,6 +31,27 @@ def test_ingest_job_lands_tables_that_read_back(spark, scratch_dir):
     assert sorted(daily.columns) == sorted(want.columns)
 
 
+def test_studies_from_the_stored_monthly_table_agree(spark, scratch_dir, monkeypatch):
+    base = f"{data_root()}/odd"
+    want = spark_rows(cli.association.correlation_study(spark, base))
+    drivers = spark_rows(cli.seasons.climate_driver_study(spark, base))
+    stored = cli.run(spark, "ingest", base, scratch_dir)["ingest"]["monthly"]
+
+    def refuse(*_):
+        raise AssertionError("the daily readings are read again")
+
+    for plan in (cli.association, cli.ingest):
+        monkeypatch.setattr(plan, "monthly_climate_rollup", refuse)
+    paths = cli.run(spark, "association", base, scratch_dir, stored)["association"]
+    assert set(paths) == {"correlations", "regression_summary", "regression_coefficients", "regression_intervals"}
+    types = {"n": "bigint", "pearson_r": "double", "p_value": "double", "rank": "int"}
+    got = cli.ingest.read_csv(spark, paths["correlations"], types)
+    assert_same_rows(spark_rows(got), want, "correlations from the stored table")
+    paths = cli.run(spark, "drivers", base, scratch_dir, stored)["drivers"]
+    got = cli.ingest.read_csv(spark, paths["drivers"], cli.seasons.DRIVER_TYPES)
+    assert_same_rows(spark_rows(got), drivers, "drivers from the stored table")
+
+
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["forecast-everything", "in", "out"])
