@@ -22,6 +22,8 @@ BODY_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+REQUEST_KEY = ("location_id", "start_date", "end_date")
+
 RESPONSE_COLUMNS = ("response_id", "location_id", "region", "start_date", "end_date",
                     "attempt", "status", "requested_at")
 
@@ -137,19 +139,17 @@ def fetch_state(payloads: DataFrame, locations: DataFrame,
     ``max_attempts`` attempts; otherwise ``pending``, with a pause after a
     throttled answer. Archive locations without any response are pending.
     """
-    outcomes = triage(payloads)
-    key = ["location_id", "start_date", "end_date"]
-    last = latest_per_key(outcomes, key, [F.col("requested_at").desc(),
-                                          F.col("response_id").desc()])
-    stats = outcomes.groupBy(*key).agg(
+    key = REQUEST_KEY
+    stats = triage(payloads).groupBy(*key).agg(
         F.count("*").alias("attempts"),
-        F.max((F.col("outcome") == "ok").cast("int")).alias("_any_ok"),
-        F.max((F.col("outcome") == "failed").cast("int")).alias("_any_failed"),
+        F.max_by("outcome", F.struct("requested_at", "response_id")).alias("last_outcome"),
+        F.bool_or(F.col("outcome") == "ok").alias("_any_ok"),
+        F.bool_or(F.col("outcome") == "failed").alias("_any_failed"),
     )
-    state = (stats.join(last.select(*key, F.col("outcome").alias("last_outcome")), key)
+    state = (stats
              .withColumn("state",
-                         F.when(F.col("_any_ok") == 1, F.lit("done"))
-                         .when((F.col("_any_failed") == 1) | (F.col("attempts") >= max_attempts),
+                         F.when(F.col("_any_ok"), F.lit("done"))
+                         .when(F.col("_any_failed") | (F.col("attempts") >= max_attempts),
                                F.lit("gave_up"))
                          .otherwise(F.lit("pending")))
              .withColumn("next_pause_seconds",
@@ -174,12 +174,52 @@ def remaining_requests(plan: DataFrame, state: DataFrame) -> DataFrame:
     """Planned requests that a restarted fetch still has to make.
 
     Drops every request whose state is ``done`` or ``gave_up``; pending ones
-    and requests never asked stay. Both sides are keyed by location and date
-    range, and an anti join keeps the plan's rows as they are.
+    and requests never asked stay, with ``attempts``, the calls already made.
+    """
+    known = state.filter(F.col("start_date").isNotNull()).select(*REQUEST_KEY, "attempts", "state")
+    return (plan.join(known, list(REQUEST_KEY), "left")
+            .filter("state IS NULL OR state = 'pending'").drop("state")
+            .withColumn("attempts", F.coalesce("attempts", F.lit(0))))
+
+
+def recorded_responses(plan: DataFrame, recordings: DataFrame,
+                       max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The responses to ``plan`` where recorded calls answer instead of the archive.
+
+    ``recordings`` has location_id, start_date, end_date, call_no, status and body. As in
+    a live fetch, a request is made again until an answer settles it (``ok`` or ``failed``)
+    or ``max_attempts`` calls are made, so later recordings stay unread. Requests
+    without a recording get no response.
+    """
+    made = F.col("attempts") if "attempts" in plan.columns else F.lit(0)
+    requests = plan.select(*REQUEST_KEY, "region", made.alias("_made"))
+    calls = (requests.join(recordings, list(REQUEST_KEY))
+             .filter(F.col("call_no").between(F.col("_made") + 1, max_attempts))
+             .dropDuplicates([*REQUEST_KEY, "call_no"]))
+    answers = with_parsed_body(calls).select(*calls.columns, outcome_expr().alias("_outcome"))
+    settling = F.when(F.col("_outcome").isin("ok", "failed"), F.col("call_no"))
+    answers = answers.withColumn("_last", F.min(settling).over(Window.partitionBy(*REQUEST_KEY)))
+    return answers.filter("_last IS NULL OR call_no <= _last").select(
+        "location_id", "region", "start_date", "end_date", F.col("call_no").cast("int").alias("attempt"),
+        "status", (F.current_timestamp() + F.make_dt_interval(secs=F.col("call_no"))).alias("requested_at"),
+        "body", F.xxhash64(*REQUEST_KEY, "call_no").alias("response_id"))
+
+
+def requests_without_data(plan: DataFrame, responses: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Planned requests that gave no days, with the number of attempts and the reason.
+
+    The reason is why an ok response was ``rejected``, else the outcome of the last
+    attempt, else ``unanswered``.
     """
-    key = ["location_id", "start_date", "end_date"]
-    finished = state.filter(F.col("state") != "pending").select(*key)
-    return plan.join(finished, key, "left_anti")
+    last = triage(responses).groupBy(*REQUEST_KEY).agg(
+        F.count("*").alias("attempts"), F.bool_or(F.col("outcome") == "ok").alias("_ok"),
+        F.max_by("outcome", F.struct("requested_at", "response_id")).alias("_outcome"))
+    why = rejected.groupBy(*REQUEST_KEY).agg(F.max("reason").alias("_rejected"))
+    return (plan.select(*REQUEST_KEY, "region").join(last, list(REQUEST_KEY), "left")
+            .join(why, list(REQUEST_KEY), "left")
+            .filter("_ok IS NULL OR NOT _ok OR _rejected IS NOT NULL")
+            .select(*REQUEST_KEY, "region", F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                    F.coalesce("_rejected", "_outcome", F.lit("unanswered")).alias("reason")))
 
 
 def coverage_gaps(plan: DataFrame, days: DataFrame) -> DataFrame:

@@ -24,14 +24,15 @@ def daily_union(station_days: DataFrame, archive_days: DataFrame) -> DataFrame:
     return station_days.select(*cols).unionByName(archive_days.select(*cols))
 
 
-def monthly_rollup(days: DataFrame, measures: Sequence[str] = MONTHLY_MEASURES) -> DataFrame:
-    """Mean of each measure's non-null daily values per (region, year, month).
+def monthly_rollup(days: DataFrame, measures: Sequence[str] = MONTHLY_MEASURES,
+                   keys: Sequence[str] = ("region",)) -> DataFrame:
+    """Mean of each measure's non-null daily values per (region, year, month), or other ``keys``.
 
     Precipitation therefore becomes a mean daily amount and the daily maxima
     are averaged as well; months without any reading are absent.
     """
     return (days
-            .groupBy("region",
+            .groupBy(*keys,
                      F.year("obs_date").alias("year"),
                      F.month("obs_date").alias("month"))
             .agg(*[F.avg(m).alias(m) for m in measures]))

@@ -7,6 +7,8 @@ and the monthly CSV to an output folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,24 +131,73 @@ def resume_archive_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_archive_fetch(spark: SparkSession, locations: DataFrame, landed_dir: str,
-                      transport: Transport | None = None, **fetch_options) -> DataFrame:
+                      transport: Transport | None = None, recordings: DataFrame | None = None,
+                      chunk_requests: int = 500, **fetch_options) -> DataFrame:
     """Fetches the archive for every planned request not yet finished and lands
     the raw responses by appending them to ``landed_dir``.
 
     The landed responses are the fetch state: after a stop, a rerun derives
     which requests are done or given up from them and calls only the rest,
-    so finished requests are never fetched twice. Returns the landed table.
-    ``fetch_options`` go to ``sources.archive.fetch_responses``.
+    so finished requests are never fetched twice. Responses are landed after every
+    ``chunk_requests`` requests or so, which is the most that a stop loses. Returns the landed
+    table. ``fetch_options`` go to ``sources.archive.fetch_responses``.
+
+    With ``recordings`` the archive isn't called: recorded calls answer the requests,
+    all in one go.
     """
     plan = request_plan(locations)
     if table_exists(spark, landed_dir):
         state = payloads.fetch_state(spark.read.parquet(landed_dir), locations)
         plan = payloads.remaining_requests(plan, state)
-    fetched = fetch_responses(plan, transport, **fetch_options)
-    fetched.write.mode("append").parquet(landed_dir)
+    if recordings is not None:
+        payloads.recorded_responses(plan, recordings).write.mode("append").parquet(landed_dir)
+        return spark.read.parquet(landed_dir)
+    # Stored first, so that which requests remain isn't worked out again for every chunk.
+    stored = f"{work_dir(spark)}/archive-requests-{uuid.uuid4().hex}"
+    write_table(plan, stored)
+    requests = spark.read.schema(plan.schema).parquet(stored)
+    chunks = -(-requests.count() // chunk_requests) or 1
+    for chunk in range(chunks):
+        part = requests.filter(F.pmod(F.xxhash64(*payloads.REQUEST_KEY), F.lit(chunks)) == chunk)
+        fetch_responses(part, transport, **fetch_options).write.mode("append").parquet(landed_dir)
     return spark.read.parquet(landed_dir)
 
 
+def run_archive_ingest(spark: SparkSession, locations: DataFrame, out_dir: str, **fetch_options) -> dict[str, str]:
+    """Weather of all locations from the archive to monthly tables, one folder of CSV per country.
+
+    Fetches what ``out_dir`` doesn't hold yet (see ``run_archive_fetch``, which takes the
+    ``fetch_options``), decodes the days once and averages them per region and month. Requests
+    that gave no days are listed with the reason and never stop the run.
+    """
+    out = out_dir.rstrip("/")
+    paths = {name: f"{out}/{name}" for name in ("responses", "archive_days", "requests_without_data", "monthly_csv")}
+    responses = run_archive_fetch(spark, locations, paths["responses"], **fetch_options)
+    days, rejected = payloads.decode_days(responses)
+    write_table(days, paths["archive_days"])
+    write_table(payloads.requests_without_data(request_plan(locations), responses, rejected),
+                paths["requests_without_data"])
+    landed = spark.read.parquet(paths["archive_days"]).join(locations.select("location_id", "country"), "location_id")
+    monthly = rollup.monthly_rollup(landed, keys=("country", "region"))
+    write_csv(monthly.orderBy("country", "region", "year", "month"), paths["monthly_csv"], partition_by=["country"])
+    return paths
+
+
+def fetch_archive_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed responses to every planned request, answered by the recorded calls of the folder."""
+    t = Tables(spark, base_dir)
+    return run_archive_fetch(spark, t.locations, f"{work_dir(spark)}/archive-responses-{uuid.uuid4().hex}",
+                             recordings=t.archive_recordings)
+
+
+def archive_ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly weather per country and region, fetched from the recorded archive and read back from its CSV."""
+    t = Tables(spark, base_dir)
+    paths = run_archive_ingest(spark, t.locations, f"{work_dir(spark)}/archive-ingest-{uuid.uuid4().hex}",
+                               recordings=t.archive_recordings)
+    return read_csv(spark, paths["monthly_csv"], MONTHLY_CSV_TYPES).select("country", *MONTHLY_CSV_TYPES)
+
+
 def remaining_archive_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per archive location, the ranges of its study period without decoded days.
 

@@ -56,6 +56,33 @@ WITH {MONTHLY_ROLLUP_CTE.strip()}
 SELECT * FROM monthly_rollup
 """
 
+_STUDY_START = f"CASE WHEN country = 'CA' THEN DATE '{CA_START_DATE}' ELSE DATE '{US_START_DATE}' END"
+
+# The recorded calls stand in for the landed responses; a request ends with the first answer
+# that is ok or failed, or with its fifth.
+ARCHIVE_INGEST_RUN = f"""
+WITH answered AS (
+  WITH weather_payloads AS (
+    SELECT DISTINCT hash(r.location_id, r.start_date, r.end_date, r.call_no) AS response_id, r.location_id,
+           l.region, r.start_date, r.end_date, r.call_no AS attempt, r.status,
+           TIMESTAMP '2025-01-01' + r.call_no * INTERVAL 1 SECOND AS requested_at, r.body
+    FROM archive_recordings r JOIN locations l
+      ON r.location_id = l.location_id AND r.start_date = {_STUDY_START} AND r.end_date = DATE '{STUDY_END_DATE}'
+    WHERE r.call_no <= 5 AND l.lat IS NOT NULL AND l.lon IS NOT NULL
+  ),
+  {TRIAGE_CTE.strip()},
+  settled AS (
+    SELECT location_id, min(attempt) AS attempt FROM triaged WHERE outcome IN ('ok', 'failed') GROUP BY location_id
+  )
+  SELECT r.* FROM responses r JOIN settled s ON r.location_id = s.location_id AND r.attempt = s.attempt
+),
+weather_payloads AS (SELECT * FROM answered),
+{ARCHIVE_DAYS_CTE.strip()}
+SELECT l.country, d.region, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+       {", ".join(f"avg({m}) AS {m}" for m in MONTHLY)}
+FROM archive_days d JOIN locations l ON d.location_id = l.location_id GROUP BY ALL
+"""
+
 # The CSV export read back holds exactly the rollup's rows.
 MONTHLY_CLIMATE_CSV = MONTHLY_CLIMATE_ROLLUP
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from ..functions.columns import typed_cell
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Headed CSV without an index column; white space in values is kept.
 
     ``single_file`` gathers the rows into one file; use it for small result
     tables only (coefficients, correlations), never for row-level tables.
+    Each value of the ``partition_by`` columns gets its own folder.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode("overwrite").partitionBy(*partition_by).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

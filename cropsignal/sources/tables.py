@@ -9,6 +9,7 @@ INPUT_TABLES = (
     "locations",
     "daily_obs",
     "weather_payloads",
+    "archive_recordings",
     "monthly_climate",
     "impact_reports",
     "incidence_reports",

@@ -20,6 +20,7 @@ CASES = [
     ("monthly_climate_csv", ingest.monthly_climate_csv, ingest_sql.MONTHLY_CLIMATE_CSV),
     ("triage_weather_payloads", ingest.triage_weather_payloads, ingest_sql.TRIAGE_WEATHER_PAYLOADS),
     ("decode_archive_days", ingest.decode_archive_days, ingest_sql.DECODE_ARCHIVE_DAYS),
+    ("archive_ingest_run", ingest.archive_ingest_run, ingest_sql.ARCHIVE_INGEST_RUN),
     ("monthly_climate_rollup", ingest.monthly_climate_rollup, ingest_sql.MONTHLY_CLIMATE_ROLLUP),
     ("land_monthly_climate", ingest.land_monthly_climate, ingest_sql.LAND_MONTHLY_CLIMATE),
     ("clean_impact_reports", ingest.clean_impact_reports, ingest_sql.CLEAN_IMPACT_REPORTS),
@@ -56,7 +57,7 @@ CASES = [
 
 
 # Core chain re-checked at a second scale.
-AT_SCALE = {"land_daily_observations", "remaining_archive_days", "decode_archive_days",
+AT_SCALE = {"land_daily_observations", "archive_ingest_run", "remaining_archive_days", "decode_archive_days",
             "monthly_climate_rollup",
             "correlation_study", "cohort_season_features", "impact_training_rows"}
 

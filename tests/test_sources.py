@@ -6,7 +6,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from cropsignal.operators.payloads import triage
+from cropsignal.operators.payloads import recorded_responses, triage
 from cropsignal.sources.archive import fetch_responses, request_plan
 from cropsignal.sources.files import read_csv, write_csv
 from cropsignal.sources.workbook import read_workbooks
@@ -128,3 +128,56 @@ def test_archive_fetch_resumes_only_unfinished_requests(spark, scratch_dir):
     assert out.count() == len(plan) + len(refetched)
     states = {r.state for r in fetch_state(out, locations).collect()}
     assert states == {"done"}
+
+
+def test_fetcher_follows_the_recorded_answers_and_stops_where_one_settles(spark):
+    import json
+
+    # Made-up answers for the test: an empty one, a limit, data; a refusal with data behind it.
+    data = json.dumps({"daily": {"time": ["2000-01-01"]}})
+    limit = json.dumps({"error": True, "reason": "Hourly limit exceeded"})
+    refusal = json.dumps({"error": True, "reason": "No data for this location"})
+    answers = {1: ["{}", limit, data, data], 2: [refusal, data], 3: [limit] * 5 + [data], 4: [data]}
+    locations = spark.createDataFrame([(k, f"AB{k}", "CA", 51.0, float(-k)) for k in answers],
+                                      "location_id long, region string, country string, lat double, lon double")
+    plan = request_plan(locations)
+    rows = [(r.location_id, r.start_date, r.end_date, i, 200, body) for r in plan.collect()
+            for i, body in enumerate(answers[r.location_id], 1) for _ in range(2)]
+    recordings = spark.createDataFrame(rows, "location_id long, start_date date, end_date date, "
+                                             "call_no int, status int, body string")
+    calls = {}
+
+    def transport(url):
+        key = int(url.split("longitude=-")[1].split(".")[0])
+        calls[key] = calls.get(key, 0) + 1
+        return 200, answers[key][calls[key] - 1]
+
+    seen = lambda df: sorted((r.location_id, r.attempt, r.body) for r in df.collect())
+    live = fetch_responses(plan, transport, concurrency=1, sleep=lambda s: None)
+    want = sorted((k, i, a) for k, n in {1: 3, 2: 1, 3: 5, 4: 1}.items() for i, a in enumerate(answers[k][:n], 1))
+    assert seen(recorded_responses(plan, recordings)) == want
+    assert seen(live) == want
+
+
+def test_archive_ingest_resumed_after_a_stop_ends_with_the_same_table(spark, scratch_dir):
+    from cropsignal.plans.ingest import MONTHLY_CSV_TYPES, run_archive_ingest
+
+    base = f"{data_root()}/odd"
+    locations = spark.read.parquet(f"{base}/locations.parquet")
+    recordings = spark.read.parquet(f"{base}/archive_recordings.parquet")
+    whole = run_archive_ingest(spark, locations, f"{scratch_dir}/whole", recordings=recordings)
+    parts = f"{scratch_dir}/parts"
+    # The first run saw half of the locations and only the first two calls of each.
+    run_archive_ingest(spark, locations.filter("location_id % 2 = 0"), parts, recordings=recordings.filter("call_no <= 2"))
+    resumed = run_archive_ingest(spark, locations, parts, recordings=recordings)
+    monthly = lambda paths: spark_rows(read_csv(spark, paths["monthly_csv"], MONTHLY_CSV_TYPES))
+    assert_same_rows(monthly(resumed), monthly(whole), "resumed")
+
+    responses = spark.read.parquet(resumed["responses"])
+    assert responses.count() == responses.select("response_id").distinct().count()
+    assert responses.count() == spark.read.parquet(whole["responses"]).count()
+    missing = {r.location_id: r.reason for r in spark.read.parquet(whole["requests_without_data"]).collect()}
+    decoded = {r.location_id for r in spark.read.parquet(whole["archive_days"]).select("location_id").distinct().collect()}
+    assert missing and set(missing) | decoded == {r.location_id for r in request_plan(locations).collect()}
+    assert not set(missing) & decoded
+    assert set(missing.values()) <= {"unanswered", "failed", "throttled", "retry", "unequal_length", "missing_array"}
