@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.files import land
 from .ordered import running_totals_desc
 
 
@@ -155,7 +156,7 @@ def roc_points(scored: DataFrame, drop_intermediate: bool = True,
     (pos, neg), so comparing with the next score's counts decides it.
     """
     spark = scored.sparkSession
-    counts = _score_counts(scored)
+    counts = land(_score_counts(scored), "score-counts")
     positives, negatives = _class_totals(counts)
     runs = running_totals_desc(counts, "score", ["pos", "neg"], rows_per_bucket)
     n_points = counts.count()
@@ -183,7 +184,7 @@ def roc_auc(scored: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
     Each negative contributes the positives scoring strictly higher plus
     half of those tied with it, summed over distinct scores.
     """
-    counts = _score_counts(scored)
+    counts = land(_score_counts(scored), "score-counts")
     positives, negatives = _class_totals(counts)
     runs = running_totals_desc(counts, "score", ["pos"], rows_per_bucket)
     above = F.col("cum_pos") - F.col("pos")

@@ -29,7 +29,7 @@ from ..schema import (AUTUMN_MONTHS, CORE_MEASURES, IMPACT_FOREST, IMPACT_THRESH
                       season_suffix)
 from ..session import input_tag, work_dir
 from ..sources import bundle
-from ..sources.files import write_csv, write_table
+from ..sources.files import land, write_csv, write_table
 from ..sources.tables import Tables, stored_files, table_path
 from .ingest import monthly_climate_rollup
 
@@ -49,10 +49,15 @@ def us_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
                           *[to_measure(m).alias(m) for m in CORE_MEASURES])
 
 
+def core_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly rollup's core measures, landed, since imputation reads them more than once."""
+    monthly = monthly_climate_rollup(spark, base_dir)
+    return land(monthly.select("region", "year", "month", *CORE_MEASURES), "core-monthly")
+
+
 def cascade_impute_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly core measures with gaps filled in three stages."""
-    monthly = monthly_climate_rollup(spark, base_dir)
-    return rollup.cascade_impute(monthly.select("region", "year", "month", *CORE_MEASURES))
+    return rollup.cascade_impute(core_monthly(spark, base_dir))
 
 
 def season_features(spark: SparkSession, base_dir: str,
@@ -61,7 +66,7 @@ def season_features(spark: SparkSession, base_dir: str,
 
     ``monthly`` is the stored monthly rollup; without it, it is made from the daily readings.
     """
-    return rollup.season_features(monthly_climate_rollup(spark, base_dir) if monthly is None else monthly, months)
+    return rollup.season_features(core_monthly(spark, base_dir) if monthly is None else monthly, months)
 
 
 def cohort_season_features(spark: SparkSession, base_dir: str,

@@ -19,7 +19,7 @@ from ..schema import MONTHLY_MEASURES
 from ..session import input_tag, work_dir
 from ..sources.archive import Transport, fetch_responses, request_plan
 from ..sources.bundle import table_exists
-from ..sources.files import read_csv, write_csv, write_table
+from ..sources.files import land, read_csv, write_csv, write_table
 from ..sources.tables import Tables
 
 
@@ -152,10 +152,8 @@ def run_archive_fetch(spark: SparkSession, locations: DataFrame, landed_dir: str
     if recordings is not None:
         payloads.recorded_responses(plan, recordings).write.mode("append").parquet(landed_dir)
         return spark.read.parquet(landed_dir)
-    # Stored first, so that which requests remain isn't worked out again for every chunk.
-    stored = f"{work_dir(spark)}/archive-requests-{uuid.uuid4().hex}"
-    write_table(plan, stored)
-    requests = spark.read.schema(plan.schema).parquet(stored)
+    # Landed first, so that which requests remain isn't worked out again for every chunk.
+    requests = land(plan, "archive-requests")
     chunks = -(-requests.count() // chunk_requests) or 1
     for chunk in range(chunks):
         part = requests.filter(F.pmod(F.xxhash64(*payloads.REQUEST_KEY), F.lit(chunks)) == chunk)
