@@ -1,13 +1,11 @@
-"""Helpers shared by the corpus operators: reading tables and landing results."""
+"""Helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsignal.session import work_dir
+from cropsignal.sources.files import land
 from cropsignal.sources.tables import read_table
 
 # A word is a run of characters other than ASCII white space. ``bytes.split()``
@@ -23,18 +21,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def land(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared work folder and read back.
-
-    Later jobs read the files, so an executor lost meanwhile costs only its
-    running tasks, and Spark knows the table's real size when it picks joins.
-    """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_batches(spark: SparkSession) -> None:
     """Bounds the rows of an Arrow batch unless the session already asks for fewer."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
