@@ -65,15 +65,17 @@ def exact_spans(text: str) -> list[Span]:
     return found
 
 
-# What can hold personal data: words with a digit or an @. A word is cut at this many signs.
-CARRIER = re.compile(r"[0-9@]")
+# What can hold personal data: words with a digit, an @ or, between a name and a host, what is written for one.
+# A word is cut at this many signs.
+AT = ("(at)", "[at]")
+CARRIER = re.compile(rf"[0-9@]|(?<=[A-Za-z0-9._%+-])(?:{'|'.join(map(re.escape, AT))})(?=[A-Za-z0-9])")
 LONGEST_WORD = 80
 MOST_WORDS = 6
 TRIM = "\"'.,;:!?|*#%&$<>[]{}"
 
 
 def zones(text: str, taken: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words that hold a digit or an @, outside the spans ``taken``, without
+    """Runs of neighbouring words that CARRIER finds a sign in, outside the spans ``taken``, without
     the signs around them. Words over LONGEST_WORD signs are codes or data and are passed over."""
     taken, zone, at, next_taken = sorted(taken), [], 0, 0
     while match := CARRIER.search(text, at):
@@ -114,7 +116,7 @@ def span_features(text: str) -> tuple[str, ...]:
     parts = re.findall(r"[0-9]+", text)
     facts = [f"form {form}" if len(form) < 40 else "form long", f"digits {min(n, 20)}", f"groups {min(len(parts), 8)}",
              f"signs {''.join(sorted(set(re.sub(r'[a<>0-9]', '', form))))[:8]}", f"letters {'a' in form}",
-             f"at {'@' in text or '(at)' in text}", f"host {bool(re.search(r'[a-z]\.[a-z]{2,}$', text))}"]
+             f"at {any(at in text for at in ('@', *AT))}", f"host {bool(re.search(r'[a-z]\.[a-z]{2,}$', text))}"]
     if 12 <= n <= 19 and "a" not in form:
         facts.append(f"luhn {luhn(digits)}")
     if len(parts) == 4 and "a" not in form:
@@ -126,7 +128,7 @@ def loosened(kind: str, text: str, rng: random.Random) -> str:
     """The same datum written in a way that the exact patterns miss."""
     digits = _digits(text)
     if kind == "email":
-        return text.replace("@", rng.choice(["(at)", "[at]"]))
+        return text.replace("@", rng.choice(AT))
     if kind == "ip":
         return text.replace(".", rng.choice(["-", ":", "_"]))
     if kind == "card":
@@ -164,8 +166,8 @@ def examples(texts: list[str], seed: int = 7) -> list[tuple[list[str], list[Span
 
 
 def learn(docs: DataFrame) -> SemiMarkovModel:
-    """Fits the model on at most SAMPLE_DOCUMENTS texts with a digit, drawn by a hash of the text."""
-    texts = draw(docs.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9]")), SAMPLE_DOCUMENTS)
+    """Fits the model on at most SAMPLE_DOCUMENTS texts with a digit or an @, drawn by a hash of the text."""
+    texts = draw(docs.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9@]")), SAMPLE_DOCUMENTS)
     model = SemiMarkovModel(KINDS, span_features, MOST_WORDS)
     ship_package(docs.sparkSession)
 

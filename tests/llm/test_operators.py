@@ -46,6 +46,15 @@ def test_personal_data_in_looser_forms(spark):
     assert model.decode([]) == []
 
 
+def test_addresses_without_a_digit_or_an_at_sign(spark):
+    # Made-up addresses for the test.
+    names = ["ann.lee", "bo", "carl.x.berg", "dora_m", "eve-k"]
+    lines = [f"on 2024-03-01 write to {names[i % 5]}@{'abcdefgh'[i % 8]}host.example.com about it" for i in range(60)]
+    model = personal_data.learn(table(spark, [row(i, t) for i, t in enumerate(lines)]))
+    for address in ("jane.doe(at)example.com", "jane.doe[at]example.com"):
+        assert personal_data.find(f"mail {address}, or meet (at) noon", model) == ([], [("email", 5, 28)])
+
+
 def test_personal_data_of_odd_rows(spark):
     model = SemiMarkovModel(personal_data.KINDS, personal_data.span_features, 6)
     docs = clashing(table(spark, odd_rows()))
