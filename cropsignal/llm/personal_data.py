@@ -66,17 +66,40 @@ def exact_spans(text: str) -> list[Span]:
 
 
 # What can hold personal data: words with a digit, an @ or, between a name and a host, what is written for one.
-# A word is cut at this many signs.
 AT = ("(at)", "[at]")
 CARRIER = re.compile(rf"[0-9@]|(?<=[A-Za-z0-9._%+-])(?:{'|'.join(map(re.escape, AT))})(?=[A-Za-z0-9])")
-LONGEST_WORD = 80
 MOST_WORDS = 6
+# Words decoded at a time. Longer runs are decoded in blocks that overlap by MOST_WORDS.
+BLOCK_WORDS = 1024
 TRIM = "\"'.,;:!?|*#%&$<>[]{}"
+# No loose form holds these signs, so words end at them as at white space. Brackets do too, but for those of [at].
+PARTING = frozenset("\"'`,;|<>{}=&?!*#$\\[]")
+EDGE = re.compile(r"""[\s"'`,;|<>{}=&?!*#$\\]|\[(?!at\])|(?<!\[at)\]""")
+# Words over this many signs are paths, code or data: what has a loose form's signs is taken out of them.
+LONGEST_WORD = 80
+LOOSE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:\(at\)|\[at\])[A-Za-z0-9.-]+"
+                   r"|(?:\(|(?<![A-Za-z0-9]))[0-9][0-9()./:_-]*+")
+# The shortest datum is an address of four single digits.
+SHORTEST = 7
+
+
+def words(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The word from ``start`` to ``end`` without the signs around it; of a long one, the parts that may be data."""
+    if end - start <= LONGEST_WORD:
+        word = text[start:end]
+        yield start + len(word) - len(word.lstrip(TRIM)), start + len(word.rstrip(TRIM))
+        return
+    for part in LOOSE.finditer(text, start, end):
+        found = part[0].rstrip("()./:_-")
+        opened = found.startswith("(") and ")" not in found
+        glued = len(found) == len(part[0]) and text[part.end():part.end() + 1].isalpha()
+        if len(found) - opened >= SHORTEST and not glued:
+            yield part.start() + opened, part.start() + len(found)
 
 
 def zones(text: str, taken: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     """Runs of neighbouring words that CARRIER finds a sign in, outside the spans ``taken``, without
-    the signs around them. Words over LONGEST_WORD signs are codes or data and are passed over."""
+    the signs around them. Only white space joins words to a run."""
     taken, zone, at, next_taken = sorted(taken), [], 0, 0
     while match := CARRIER.search(text, at):
         p = match.start()
@@ -85,17 +108,14 @@ def zones(text: str, taken: list[tuple[int, int]]) -> Iterator[list[tuple[int, i
         if next_taken < len(taken) and taken[next_taken][0] <= p:
             at = taken[next_taken][1]
             continue
-        start, end = p, p + 1
-        while start > at and not text[start - 1].isspace() and p - start <= LONGEST_WORD:
+        start = p
+        while start > at and not text[start - 1].isspace() and text[start - 1] not in PARTING:
             start -= 1
         stop = taken[next_taken][0] if next_taken < len(taken) else len(text)
-        while end < stop and not text[end].isspace():
-            end += 1
-        at = end
-        if end - start <= LONGEST_WORD:
-            word = text[start:end]
-            s, e = start + len(word) - len(word.lstrip(TRIM)), start + len(word.rstrip(TRIM))
-            if zone and (s - zone[-1][1] > 1 or len(zone) >= 4 * MOST_WORDS):
+        edge = EDGE.search(text, p, stop)
+        at = end = edge.start() if edge else stop
+        for s, e in words(text, start, end):
+            if zone and not (s - zone[-1][1] == 1 and text[s - 1].isspace()):
                 yield zone
                 zone = []
             zone.append((s, e))
@@ -160,7 +180,8 @@ def examples(texts: list[str], seed: int = 7) -> list[tuple[list[str], list[Span
                 loose = loosened(kind, text[s:e], rng)
                 found += [(words := [loose[a:b] for a, b in zone], [(kind, 0, len(words))])
                           for zone in zones(loose, []) if zone[0][0] <= 1 and zone[-1][1] >= len(loose) - 1]
-        found += [([text[a:b] for a, b in zone], []) for zone in zones(text, [s[1:] for s in spans])]
+        found += [([text[a:b] for a, b in zone[i:i + 4 * MOST_WORDS]], [])
+                  for zone in zones(text, [s[1:] for s in spans]) for i in range(0, len(zone), 4 * MOST_WORDS)]
         found.append(([plain_number(rng) for _ in range(rng.randint(1, 2))], []))
     return found
 
@@ -183,12 +204,24 @@ def learn(docs: DataFrame) -> SemiMarkovModel:
     return model
 
 
+def decode(own: list[str], model: SemiMarkovModel) -> Iterator[Span]:
+    """The model's segments of a run of words, however long. Of a block, those that its end may have cut are left to the next."""
+    at = 0
+    while at < len(own):
+        block = own[at:at + BLOCK_WORDS]
+        whole = len(block) if at + len(block) == len(own) else len(block) - MOST_WORDS
+        kept = [s for s in model.decode(block) if s[1] < whole]
+        yield from ((kind, at + a, at + b) for kind, a, b in kept)
+        at += max([whole, *[b for *_, b in kept[-1:]]])
+
+
 def find(text: str, model: SemiMarkovModel) -> tuple[list[Span], list[Span]]:
     """The exact spans of a text, and those that the model adds outside them."""
     exact = exact_spans(text)
     added = []
     for zone in zones(text, [s[1:] for s in exact]):
-        added += [(kind, zone[a][0], zone[b - 1][1]) for kind, a, b in model.decode([text[s:e] for s, e in zone])]
+        if zone[-1][1] - zone[0][0] >= SHORTEST:
+            added += [(kind, zone[a][0], zone[b - 1][1]) for kind, a, b in decode([text[s:e] for s, e in zone], model)]
     return exact, added
 
 

@@ -55,6 +55,20 @@ def test_addresses_without_a_digit_or_an_at_sign(spark):
         assert personal_data.find(f"mail {address}, or meet (at) noon", model) == ([], [("email", 5, 28)])
 
 
+def test_loose_forms_in_unspaced_text_and_long_lists():
+    # Made-up contact data for the test.
+    lines = [f"call +1 (555) 555-{1000 + i} or 10.0.{i}.7, {i} of {i + 30}" for i in range(60)]
+    model = SemiMarkovModel(personal_data.KINDS, personal_data.span_features, personal_data.MOST_WORDS)
+    model.fit(personal_data.examples(lines))
+    number, filler = "(555)555-0199", "x" * 90
+    for text in (f'{{"a":"{filler}","phone":"{number}","b":[1,2,3]}}', f"{filler},17,{number},{filler}", f"/{filler}/{number}/{filler}"):
+        at = text.index(number)
+        assert personal_data.find(text, model) == ([], [("phone", at, at + len(number))])
+    for before in (*range(20, 26), *range(1015, 1026)):
+        text = "12 " * before + "(555) 555-0199" + " 12" * 30
+        assert ("phone", 3 * before, 3 * before + 14) in personal_data.find(text, model)[1]
+
+
 def test_personal_data_of_odd_rows(spark):
     model = SemiMarkovModel(personal_data.KINDS, personal_data.span_features, 6)
     docs = clashing(table(spark, odd_rows()))
