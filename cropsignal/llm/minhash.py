@@ -176,3 +176,17 @@ def similar_texts(docs: DataFrame, is_query: Column) -> DataFrame:
     return (pairs.join(asked, "query_id").join(texts.select("doc_id", "text"), "doc_id")
             .select("query_id", "doc_id", jaccard("query_text", "text").alias("similarity"))
             .where(F.col("similarity") >= SIMILAR))
+
+
+def representatives(docs: DataFrame) -> DataFrame:
+    """The document that each one's text stands under in ``similar_texts``: doc_id, representative.
+
+    That is the smallest doc_id with an equal text. One row per row of ``docs``; NULL texts and texts
+    without words have no representative. Only texts that occur again are joined, by their SHA-256.
+    """
+    digest = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.sha2("text", 256))
+    own = land(docs.select("doc_id", digest.alias("digest")), "text-digests")
+    copied = land(own.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+                  .where("copies > 1").drop("copies"), "copied-texts")
+    return own.join(copied, "digest", "left").select(
+        "doc_id", F.when(F.col("digest").isNotNull(), F.coalesce("first", "doc_id")).alias("representative"))

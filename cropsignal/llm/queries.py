@@ -120,5 +120,12 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The texts that share most of their five-word runs with a document whose id is divisible by 50."""
-    return minhash.similar_texts(documents(spark, folder), F.col("doc_id") % 50 == 0)
+    """The texts that share most of their five-word runs with a document whose id is divisible by 50.
+
+    query_id, doc_id, similarity, representative. Equal texts are compared once, under their smallest
+    doc_id. Rows with a query_id are pairs of such representatives. Those without one, a row per
+    document, name its representative, through which the pairs hold for every copy.
+    """
+    docs = documents(spark, folder)
+    pairs = minhash.similar_texts(docs, F.col("doc_id") % 50 == 0).withColumn("representative", F.col("doc_id"))
+    return pairs.unionByName(minhash.representatives(docs), allowMissingColumns=True)

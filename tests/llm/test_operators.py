@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropsignal.llm import (language_id, line_dedup, minhash, mixing, nearest, packing, passages, personal_data, quality,
-                            simhash)
+                            queries, simhash)
 from cropsignal.llm.components import components
 from cropsignal.llm.semi_markov import SemiMarkovModel
+from cropsignal.sources.files import write_table
 from tests.llm.rows import GERMAN, clashing, odd_rows, prose, row, table
 
 
@@ -288,3 +289,14 @@ def test_similar_texts_equal_a_full_comparison(spark):
     found = minhash.similar_texts(clashing(table(spark, rows)), F.col("doc_id") % 2 == 0).collect()
     assert want and {(r["query_id"], r["doc_id"]) for r in found} == {p for p in want if p[0] % 2 == 0}
     assert minhash.similar_texts(table(spark, []), F.lit(True)).count() == 0
+
+
+def test_every_document_has_the_representative_of_its_text(spark, scratch_dir):
+    base = prose(3, 200)
+    rows = [row(7, base), row(50, base), row(60, base + " end"), row(61, base + " end"), row(8, prose(4, 90)), row(9, prose(4, 90)),
+            row(10, "a"), row(11, None), row(12, " ")]
+    write_table(table(spark, rows), f"{scratch_dir}/documents.parquet")
+    found = queries.similar_documents(spark, scratch_dir).collect()
+    assert [(r["query_id"], r["doc_id"], r["representative"]) for r in found if r["query_id"] is not None] == [(7, 60, 60)]
+    assert Counter((r["doc_id"], r["representative"]) for r in found if r["query_id"] is None) == Counter(
+        [(7, 7), (50, 7), (60, 60), (61, 60), (8, 8), (9, 8), (10, 10), (11, None), (12, None)])
