@@ -44,8 +44,8 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fp, the fingerprint's 64 bits as a signed long. A NULL text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, *more: str) -> DataFrame:
+    """doc_id, columns ``more`` and fp, the fingerprint's 64 bits as a signed long. A NULL text counts as empty."""
     ship_package(docs.sparkSession)
     small_batches(docs.sparkSession)
 
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def fp(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fp(text_or_empty()).alias("fp"))
+    return docs.select("doc_id", *more, fp(text_or_empty()).alias("fp"))
 
 
 def _tile(fp: Column) -> Column:
@@ -174,6 +174,12 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     return rows.repartition("group").sortWithinPartitions("group", "visits").mapInPandas(compare, "a long, b long")
 
 
+def _rooted(distinct: DataFrame, radius: int) -> DataFrame:
+    """Distinct fingerprints with the root of their group: fp, root, first."""
+    linked = components(links(distinct.select("fp"), radius))
+    return distinct.join(linked, distinct.fp == linked.node, "left").select("fp", F.coalesce("root", "fp").alias("root"), "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Groups of documents whose fingerprints link at ``radius`` bits or fewer.
 
@@ -184,16 +190,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     """
     prints = land(fingerprints(docs, shingle), "fingerprints")
     distinct = land(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    linked = components(links(distinct.select("fp"), radius))
-    rooted = distinct.join(linked, distinct.fp == linked.node, "left").select(
-        "fp", F.coalesce("root", "fp").alias("root"), "first")
+    rooted = _rooted(distinct, radius)
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = land(rooted.join(lowest, "root").select("fp", "component_id"), "fingerprint-groups")
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document left of each group of near-duplicates: that with the smallest doc_id."""
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, radius)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_doc")).distinct()
-    return docs.join(first, docs["doc_id"] == first["kept_doc"], "left_semi")
+    """``docs`` with one row left of each group of near-duplicates: that with the smallest doc_id.
+
+    A NULL doc_id comes last. Rows that share a doc_id are told apart by a hash of all columns, and of
+    equal rows one is left. Only rows known to be repeated are gathered for that.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    content = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    own = docs.select(F.struct(*columns).alias("row"), "doc_id", "text", content.alias("content"))
+    prints = land(fingerprints(own, shingle, "content"), "fingerprints")
+    rows = prints.groupBy("fp", "doc_id", "content").agg(F.count("*").alias("times"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content", "times")
+    distinct = land(rows.groupBy("fp").agg(F.min(order).alias("first")), "distinct-fingerprints")
+    first = land(_rooted(distinct, radius).groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("kept_doc"), F.col("first.content").alias("kept_content"), "first.times"), "kept-rows")
+    repeated = land(first.where("times > 1"), "repeated-rows")
+    kept = F.col("doc_id").eqNullSafe(F.col("kept_doc")) & (F.col("content") == F.col("kept_content"))
+    single = own.join(first.where("times = 1"), kept, "left_semi")
+    one = own.join(repeated, kept, "left_semi").dropDuplicates(["doc_id", "content"])
+    return single.select("row.*").unionByName(one.select("row.*"))

@@ -150,6 +150,13 @@ def test_simhash_groups_equal_a_full_comparison(spark):
     assert {r["doc_id"] for r in kept.collect()} == {k for k in label[13:].tolist() if k in {r[0] for r in rows[13:]}}
 
 
+def test_one_row_stays_of_each_group(spark):
+    one, two, three, four = (prose(i, 80) for i in range(4))
+    rows = [row(None, one), row(None, two), row(None, two), row(3, three), row(3, three), row(3, four), row(5, four), row(None, four)]
+    kept = simhash.one_of_each(clashing(table(spark, rows)))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, one), (None, two), (3, three), (3, four)])
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, 1001), (1001, 1000), (7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
