@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections import Counter
 from dataclasses import replace
 
@@ -10,7 +11,7 @@ from cropsignal.sources.files import write_table
 from cropsignal.sources.tables import Tables
 from tests.conftest import data_root
 
-SMALL = replace(backtest.BACKTEST_SPEC, num_trees=3, max_depth=3)
+SMALL = replace(forecast.IMPACT_SPEC, num_trees=3, max_depth=3)
 
 
 def test_later_years_change_nothing(spark, scratch_dir):
@@ -33,6 +34,11 @@ def test_later_years_change_nothing(spark, scratch_dir):
     assert {y: fixed(r) for y, r in early.items()} == {y: fixed(r) for y, r in whole.items() if y <= last}
 
 
+def test_the_forest_is_that_of_the_forecast():
+    spec = lambda plan: inspect.signature(plan).parameters["spec"].default
+    assert spec(backtest.walk_forward_backtest) == spec(forecast.run_impact_forecast) == forecast.IMPACT_SPEC
+
+
 def test_summary_counts_per_year(spark):
     rows = [(2001, 9, 0, 0, 0), (2001, 9, 0, 0, 1), (2001, 9, 0, 1, 1), (2002, 12, 1, 1, 0)]
     got = Counter(tuple(r) for r in backtest.summarise(spark.createDataFrame(rows, backtest.SCORED)).collect())
