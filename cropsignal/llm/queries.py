@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsignal.llm import language_id, line_dedup, minhash, mixing, nearest, packing, passages, personal_data, quality, simhash
+from cropsignal.llm import (collocations, filter_audit, language_id, line_dedup, minhash, mixing, nearest, packing, passages,
+                            personal_data, quality, simhash, url_filter)
 from cropsignal.llm.common import documents, land
 from cropsignal.sources.tables import read_table
 
+# Which pages to take: hosts and path beginnings, with the verdict on what they fit.
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a 150% mix of all sources takes from each document.
@@ -129,3 +134,27 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     pairs = minhash.similar_texts(docs, F.col("doc_id") % 50 == 0).withColumn("representative", F.col("doc_id"))
     return pairs.unionByName(minhash.representatives(docs), allowMissingColumns=True)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by the longest of the PAGE_RULES that its URL fits; others are allowed.
+
+    page_id, host, path, rule (NULL if none fits), verdict.
+    """
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, rules).select("page_id", "judged.*")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words that stand together most beyond chance."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every language and order, and what it alone would catch.
+
+    part, filter_order, step, kept, removed, redundant, unique_fails, good_lost, toxic_lost, shapley.
+    """
+    judged = filter_audit.failed_filters(documents(spark, folder))
+    return filter_audit.audit(filter_audit.with_labels(judged, read_table(spark, folder, "labels")))
