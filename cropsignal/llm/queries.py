@@ -36,7 +36,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     before = documents(spark, folder)
     lines = F.size(F.split("text", "\n", -1))
     docs = before.select("doc_id", "text", F.when(F.col("text").isNotNull(), lines).otherwise(0).alias("n_lines"))
-    return line_dedup.drop_repeated_lines(docs)
+    return line_dedup.drop_repeated_lines(docs, removed="n_removed")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
