@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropsignal.sources.files import land
@@ -40,3 +40,20 @@ def draw(df: DataFrame, most: int, *ties: str) -> DataFrame:
     drawn = F.xxhash64("text")
     last = df.select(drawn.alias("drawn")).orderBy("drawn").limit(most).agg(F.max("drawn")).first()[0]
     return df.where(drawn <= F.lit(last).cast("long")).orderBy(drawn, *ties).limit(most)
+
+
+def draw_texts(df: DataFrame, most: int, group: Column | None = None) -> DataFrame:
+    """Of each ``group`` the different texts with the lowest hashes, at most ``most``: group, text.
+
+    Hashes are ranked first, without the texts, and copies of a text count once. The driver holds one
+    hash per group. Groups are strings and not NULL.
+    """
+    group = F.lit("") if group is None else group
+    rows = df.select(group.alias("group"), "text", F.xxhash64("text").alias("drawn"))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy("drawn"))
+    last = (rows.select("group", "drawn").distinct().withColumn("rank", rank).where(F.col("rank") <= most)
+            .groupBy("group").agg(F.max("drawn")).collect())
+    if not last:
+        return rows.select("group", "text").limit(0)
+    bounds = F.create_map(*[F.lit(value) for row in last for value in row])
+    return rows.where(F.col("drawn") <= F.try_element_at(bounds, F.col("group"))).select("group", "text").distinct()

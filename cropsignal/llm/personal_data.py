@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropsignal.llm.common import draw, land, small_batches, text_or_empty
+from cropsignal.llm.common import draw_texts, land, small_batches, text_or_empty
 from cropsignal.llm.semi_markov import SemiMarkovModel
 from cropsignal.session import ship_package
 
@@ -58,7 +58,7 @@ def exact_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) that match a kind's pattern and pass its check."""
     found = [("email", s, e) for s, e in _emails(text)]
     found += [("ip", m.start(), m.end()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
     found += [("card", m.start(), m.end()) for m in CARD.finditer(text)
               if m.end() - m.start() >= 12 and 12 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", m.start(), m.end()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -71,12 +71,10 @@ CARRIER = re.compile(rf"[0-9@]|(?<=[A-Za-z0-9._%+-])(?:{'|'.join(map(re.escape,
 MOST_WORDS = 6
 # Words decoded at a time. Longer runs are decoded in blocks that overlap by MOST_WORDS.
 BLOCK_WORDS = 1024
-TRIM = "\"'.,;:!?|*#%&$<>[]{}"
 # No loose form holds these signs, so words end at them as at white space. Brackets do too, but for those of [at].
 PARTING = frozenset("\"'`,;|<>{}=&?!*#$\\[]")
 EDGE = re.compile(r"""[\s"'`,;|<>{}=&?!*#$\\]|\[(?!at\])|(?<!\[at)\]""")
-# Words over this many signs are paths, code or data: what has a loose form's signs is taken out of them.
-LONGEST_WORD = 80
+# Of a word, what has a loose form's signs: a path, code or unspaced data around it is left out.
 LOOSE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:\(at\)|\[at\])[A-Za-z0-9.-]+"
                    r"|(?:\(|(?<![A-Za-z0-9]))[0-9][0-9()./:_-]*+")
 # The shortest datum is an address of four single digits.
@@ -84,16 +82,14 @@ SHORTEST = 7
 
 
 def words(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """The word from ``start`` to ``end`` without the signs around it; of a long one, the parts that may be data."""
-    if end - start <= LONGEST_WORD:
-        word = text[start:end]
-        yield start + len(word) - len(word.lstrip(TRIM)), start + len(word.rstrip(TRIM))
-        return
+    """The parts from ``start`` to ``end`` that may be data, without the signs around them and brackets that don't close."""
     for part in LOOSE.finditer(text, start, end):
-        found = part[0].rstrip("()./:_-")
+        found = part[0].rstrip("(./:_-")
+        while found.endswith(")") and found.count("(") < found.count(")"):
+            found = found[:-1].rstrip("(./:_-")
         opened = found.startswith("(") and ")" not in found
         glued = len(found) == len(part[0]) and text[part.end():part.end() + 1].isalpha()
-        if len(found) - opened >= SHORTEST and not glued:
+        if not glued:
             yield part.start() + opened, part.start() + len(found)
 
 
@@ -187,8 +183,8 @@ def examples(texts: list[str], seed: int = 7) -> list[tuple[list[str], list[Span
 
 
 def learn(docs: DataFrame) -> SemiMarkovModel:
-    """Fits the model on at most SAMPLE_DOCUMENTS texts with a digit or an @, drawn by a hash of the text."""
-    texts = draw(docs.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9@]")), SAMPLE_DOCUMENTS)
+    """Fits the model on at most SAMPLE_DOCUMENTS different texts with a digit or an @, drawn by a hash of the text."""
+    texts = draw_texts(docs.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9@]")), SAMPLE_DOCUMENTS)
     model = SemiMarkovModel(KINDS, span_features, MOST_WORDS)
     ship_package(docs.sparkSession)
 
