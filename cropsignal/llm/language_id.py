@@ -6,10 +6,10 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsignal.llm.common import small_batches
+from cropsignal.llm.common import draw_texts, small_batches
 from cropsignal.session import ship_package
 
 UNDETERMINED = "und"
@@ -26,22 +26,22 @@ REPEATS = re.compile(rb"(?<!\S)(\S+)(?: \1)+(?!\S)")
 def letters(text: str) -> bytes:
     """The text's words in lower case with one space between them, a word repeated in a row once.
 
-    Empty if the text has no letter.
+    Empty if the text has no letter; digits of any kind, such as ² and Ⅷ, are none.
     """
-    return REPEATS.sub(rb"\1", NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "ignore"))
+    words = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return REPEATS.sub(rb"\1", words.encode("utf-8", "ignore")) if any(map(str.isalpha, words)) else b""
 
 
 def learn(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary of sample text per language, from columns text and lang.
 
-    Of each language SAMPLE_DOCUMENTS texts are drawn by a hash of the text, and pieces of
-    them dealt out in turn up to DICTIONARY_BYTES. Ranking drops the rest before
-    the shuffle, so a language with most of the rows costs no more than others. The driver holds
-    one such sample per language. Rows with NULL or empty text, or without a language, teach nothing.
+    Of each language SAMPLE_DOCUMENTS different texts are drawn by a hash of the text, and pieces of
+    them dealt out in turn up to DICTIONARY_BYTES. The driver holds one such sample per language, of
+    each text no more than a dictionary takes. Rows with NULL or empty text, or without a language, teach nothing.
     """
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    rows = (labelled.select(F.col("lang").cast("string"), "text").where("lang is not null and text != ''")
-            .withColumn("drawn", drawn).where(F.col("drawn") <= SAMPLE_DOCUMENTS).collect())
+    known = labelled.where("lang is not null and text != ''")
+    rows = (draw_texts(known, SAMPLE_DOCUMENTS, F.col("lang").cast("string"))
+            .select(F.col("group").alias("lang"), F.left("text", F.lit(DICTIONARY_BYTES)).alias("text"), F.xxhash64("text").alias("drawn")).collect())
     found = {}
     for lang in sorted({r["lang"] for r in rows}):
         texts = [t for _, t in sorted((r["drawn"], letters(r["text"])) for r in rows if r["lang"] == lang) if t]

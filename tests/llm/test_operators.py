@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cropsignal.llm import (language_id, line_dedup, minhash, mixing, nearest, packing, passages, personal_data, quality,
                             queries, simhash)
+from cropsignal.llm.common import draw_texts
 from cropsignal.llm.components import components
 from cropsignal.llm.semi_markov import SemiMarkovModel
 from cropsignal.sources.files import write_table
@@ -35,6 +36,40 @@ def test_exact_personal_data_follows_the_patterns():
             m.span() for m in re.finditer(patterns["ip"], text) if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+def test_exact_cards_and_phones_follow_the_patterns():
+    def plain(text):
+        digits = lambda own: re.sub("[^0-9]", "", own)
+        checked = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+        cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 12 <= len(digits(m[0])) <= 19 and checked(digits(m[0]))]
+        phones = [m.span() for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m[0])) <= 15]
+        return cards, phones
+
+    rng, n = np.random.default_rng(4), 0
+    for _ in range(4000):
+        # Made-up numbers for the test.
+        text = "".join(rng.choice(["0", "18", "4111", "11111", "-", " ", "+", "(", ")", ".", "x"], rng.integers(1, 16)))
+        found = personal_data.exact_spans(text)
+        got = tuple([s[1:] for s in found if s[0] == kind] for kind in ("card", "phone"))
+        assert got == plain(text)
+        n += len(got[0]) + len(got[1])
+    assert n > 100
+
+
+def test_long_runs_of_zeros():
+    zeros = "0" * 6000
+    assert personal_data.exact_spans(f"{zeros}.1.1.1") == [("ip", 0, 6006)]
+    assert personal_data.exact_spans(f"1.1.{zeros}256.1") == []
+
+
+def test_words_of_any_length_are_cut_alike():
+    cut = lambda text: [text[a:b] for a, b in personal_data.words(text, 0, len(text))]
+    for filler in ("x", "x" * 200):
+        text = f"/{filler}/(555)555-0199/{filler}"
+        assert list(personal_data.words(text, 0, len(text))) == [(len(filler) + 2, len(filler) + 15)]
+        assert cut(f"{filler}/10th/ann(at)host.example/") == ["ann(at)host.example"]
+    assert cut("((555)") == ["(555)"] and cut("555-0199).") == ["555-0199"] and cut("(12") == ["12"]
+
+
 def test_personal_data_in_looser_forms(spark):
     # Made-up contact data for the test.
     lines = [f"write to u{i}.x@host{i}.example.com or +1 (555) 555-{1000 + i} from 10.0.{i}.7 card 4111 1111 1111 1111"
@@ -96,6 +131,20 @@ def test_language_of_odd_rows(spark):
     assert language_id.learn(docs.limit(0)) == {}
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    learned = language_id.learn(table(spark, [row(i, prose(i, 50)) for i in range(20)]))
+    signs = ["²", "½ ①", "Ⅷ", "12 ٣", "_", "…"]
+    found = language_id.identify(table(spark, [row(i, t) for i, t in enumerate([*signs, "ª", "x²"])]), learned).orderBy("doc_id").collect()
+    assert [r["language"]["lang"] for r in found] == ["und"] * len(signs) + ["en"] * 2
+
+
+def test_copies_fill_no_sample(spark):
+    rows = [row(i, "the same old text") for i in range(500)] + [row(500 + i, f"text {i}", "de" if i % 2 else "en") for i in range(60)]
+    drawn = Counter(r["group"] for r in draw_texts(table(spark, rows), 20, F.col("lang")).distinct().collect())
+    assert drawn == {"en": 20, "de": 20}
+    assert draw_texts(table(spark, rows).limit(0), 20).count() == 0
+
+
 def test_targets_are_shared_until_none_is_above_its_bound():
     sizes = [("a", 10), ("b", 1000), ("c", 1000), (None, 0)]
     got = mixing.source_targets(sizes, [5, 2, 1, 5], 1.5, 2)
@@ -196,6 +245,22 @@ def test_repeated_lines_go_and_one_copy_stays(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_left_equal_those_of_a_plain_search(spark):
+    rng = np.random.default_rng(6)
+    made = [["".join(rng.choice(list("abc"), 1)) for _ in range(rng.integers(0, 12))] for _ in range(60)]
+    rows = [row(i, "\n".join(lines)) for i, lines in enumerate(made)] + [row(90, None), row(91, "\n".join(str(i) for i in range(20_000)))]
+    rows.append(row(92, rows[-1][1] + "\nend"))
+    seen, want = set(), []
+    for doc_id, text, *_ in rows:
+        lines, covered = text.split("\n") if text is not None else [], set()
+        for i in range(len(lines) - 2):
+            covered.update(range(i, i + 3) if tuple(lines[i:i + 3]) in seen else ())
+            seen.add(tuple(lines[i:i + 3]))
+        want.append((doc_id, None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in covered), len(covered)))
+    found = line_dedup.drop_repeated_lines(table(spark, rows), removed="gone").select("doc_id", "text", "gone")
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_packing_gives_back_every_id(spark):
     from tokenizers import Tokenizer
 
