@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,19 @@ KEY_BITS = 16
 MOST_BYTES = 32 << 20
 
 
-def places(keys: Sequence[bytes], blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each key, and its bits in the words of that block."""
+def digests(keys: Iterable[bytes]) -> np.ndarray:
+    """Two numbers of 64 bits for each key."""
     import xxhash
 
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, keys)), ">u8").astype(np.uint64).reshape(-1, 2)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, keys)), ">u8").astype(np.uint64).reshape(-1, 2)
+
+
+def key_digests(rows: pd.DataFrame) -> np.ndarray:
+    return digests(key.encode("utf-8", "surrogatepass") for key in rows["key"])
+
+
+def places(digests: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each key, and its bits in the words of that block."""
     shifts = (digests[:, 1:] >> (np.arange(WORDS, dtype=np.uint64) * np.uint64(6))) & np.uint64(63)
     return (digests[:, 0] % np.uint64(blocks)).astype(np.int64), np.uint64(1) << shifts
 
@@ -31,26 +39,26 @@ class BlockedBloom:
     def __init__(self, blocks: int):
         self.words = np.zeros((blocks, WORDS), np.uint64)
 
-    def may_hold(self, keys: Sequence[bytes]) -> np.ndarray:
-        """Whether each key may be in the set; false is certain."""
-        block, bits = places(keys, len(self.words))
+    def may_hold(self, digests: np.ndarray) -> np.ndarray:
+        """Whether the key of each digest may be in the set; false is certain."""
+        block, bits = places(digests, len(self.words))
         return ((self.words[block] & bits) == bits).all(1)
 
 
-def build(keys: DataFrame, most_bytes: int = MOST_BYTES) -> BlockedBloom:
-    """The filter of the column ``key`` (string) of ``keys``; NULL keys are left out.
+def build(keys: DataFrame, most_bytes: int = MOST_BYTES,
+          digest: Callable[[pd.DataFrame], np.ndarray] = key_digests) -> BlockedBloom:
+    """The filter of the rows of ``keys``, which ``digest`` reads; without it, of their column ``key``.
 
     Tasks set the bits of their own rows and Spark unites them block by block, so the
     driver receives no more than ``most_bytes``.
     """
     ship_package(keys.sparkSession)
-    keys = keys.where("key is not null").select("key")
     blocks = max(1, min(keys.count() * KEY_BITS, most_bytes * 8) // (WORDS * 64))
     names = [f"w{i}" for i in range(WORDS)]
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            block, bits = places([k.encode("utf-8", "surrogatepass") for k in batch["key"]], blocks)
+            block, bits = places(digest(batch), blocks)
             yield pd.DataFrame(bits.view(np.int64), columns=names).assign(block=block)
 
     marked = keys.mapInPandas(mark, ", ".join(f"{name} long" for name in names) + ", block long")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,90 +14,126 @@ from cropsignal.llm import bloom
 from cropsignal.llm.common import land, small_batches, text_or_empty
 from cropsignal.session import ship_package
 
-# No phrase reaches over one of these signs.
+# No phrase reaches over one of these signs. Texts are read with a comma in place of each, so no word holds one.
 ENDS = b".,;:!?\n\x0b\x0c\r"
-CUT = bytes.maketrans(ENDS, b"\n" * len(ENDS))
-# Different words or phrases that a task counts before it passes their counts on.
-MOST_COUNTED = 200_000
+CUT = bytes.maketrans(ENDS, b"," * len(ENDS))
+# Text that a task counts phrases in at a time. A piece without any of the signs is read whole, however long.
+CHUNK_BYTES = 12 << 20
 # Ends each word of a phrase as it is counted, so that the phrases that begin with given words stand together in order.
 END = "\n"
 
 
-def pieces(text: str) -> list[list[bytes]]:
-    """The words between signs that end a phrase, A to Z in lower case."""
-    return [piece.split() for piece in text.encode("utf-8", "surrogatepass").lower().translate(CUT).split(b"\n")]
+def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language strung together, A to Z in lower case, in parts that end with a comma."""
+    held: dict[str, list[bytes]] = defaultdict(list)
 
+    def parts() -> Iterator[tuple[str, bytes]]:
+        for lang, texts in held.items():
+            data, at = b",".join(texts) + b",", 0
+            while at < len(data):
+                end = data.rfind(b",", at, at + CHUNK_BYTES) + 1 or data.index(b",", at + CHUNK_BYTES) + 1
+                yield lang, data[at:end]
+                at = end
+        held.clear()
 
-class Counts:
-    """Counts by language, passed on as rows (lang, phrase, n) whenever they are many."""
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            held[lang].append(text.encode("utf-8", "surrogatepass").lower().translate(CUT))
+            size += len(text)
+            if size > CHUNK_BYTES:
+                yield from parts()
+                size = 0
+    yield from parts()
+
+
+class Numbered(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def numbered(chunk: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """A chunk's words as numbers, 0 for each comma, and the words by their number."""
+    numbers = Numbered({b",": 0})
+    return np.fromiter(map(numbers.__getitem__, chunk.replace(b",", b" , ").split()), np.int64), list(numbers)
+
+
+def windows(words: np.ndarray, joined: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """From each place on, as many words as are ``joined``, each to the next: rows of ``longest`` numbers, 0 after the last word.
+
+    Those of fewer words than ``shortest`` are left out.
+    """
+    words, joined = np.append(words, np.zeros(longest, np.int64)), np.append(joined, np.zeros(longest, bool))
+    n, goes_on = len(words) - longest, True
+    columns = [words[:n]]
+    for i in range(1, longest):
+        goes_on = goes_on & joined[i - 1:n + i - 1]
+        columns.append(np.where(goes_on, words[i:n + i], 0))
+    return np.stack(columns, 1)[columns[shortest - 1] > 0]
 
-    def __init__(self):
-        self.found: dict[str, Counter] = defaultdict(Counter)
 
-    def rows(self, least: int = 0) -> Iterator[pd.DataFrame]:
-        if sum(map(len, self.found.values())) > least:
-            for lang, own in self.found.items():
-                phrases = [p.decode("utf-8", "surrogatepass") + END for p in own]
-                yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": list(own.values())})
-            self.found.clear()
+def count_rows(lang: str, phrases: np.ndarray, vocabulary: list[bytes]) -> Iterator[pd.DataFrame]:
+    """How often each row of word numbers occurs, as rows (lang, phrase, n)."""
+    if not len(phrases):
+        return
+    counts = pd.DataFrame(phrases).groupby(list(range(phrases.shape[1])), sort=False).size().reset_index(name="n")
+    ended = np.array([""] + [word.decode("utf-8", "surrogatepass") + END for word in vocabulary[1:]], object)
+    written = ended[counts[0]]
+    for i in range(1, phrases.shape[1]):
+        written = written + ended[counts[i]]
+    yield pd.DataFrame({"lang": lang, "phrase": written, "n": counts["n"]})
+
+
+def phrase_digests(words: list[np.ndarray]) -> np.ndarray:
+    """Digests of phrases from those of their language and words."""
+    mixed = words[0]
+    for word in words[1:]:
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    return mixed
+
+
+def listed_digests(rows: pd.DataFrame) -> np.ndarray:
+    """Digests of phrases as they are written in tables, all of the same number of words."""
+    phrases = zip(*[phrase.encode("utf-8", "surrogatepass").split(b"\n")[:-1] for phrase in rows["phrase"]])
+    return phrase_digests([bloom.digests(lang.encode("utf-8", "surrogatepass") for lang in rows["lang"]), *map(bloom.digests, phrases)])
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = Counts()
-    for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            for words in pieces(text):
-                counts.found[lang].update(words)
-            yield from counts.rows(MOST_COUNTED)
-    yield from counts.rows()
-
-
-def runs(words: list[bytes], frequent: dict[bytes, bool]) -> Iterator[list[bytes]]:
-    """The longest runs of two or more frequent words."""
-    run: list[bytes] = []
-    for word in words:
-        if frequent[word]:
-            run.append(word)
-        else:
-            if len(run) > 1:
-                yield run
-            run = []
-    if len(run) > 1:
-        yield run
-
-
-def count_windows(batches: Iterator[pd.DataFrame], listed: bloom.BlockedBloom, longest: int) -> Iterator[pd.DataFrame]:
-    """Counts of the ``longest`` words from each place on, fewer before a rare word or the end of a piece."""
-    counts, known = Counts(), defaultdict(dict)
-    for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            cut, frequent, own = pieces(text), known[lang], counts.found[lang]
-            new = list({word for words in cut for word in words if word not in frequent})
-            if new:
-                frequent.update(zip(new, listed.may_hold([_key(lang, word) for word in new]).tolist()))
-            for words in cut:
-                for run in runs(words, frequent):
-                    for i in range(len(run) - 1):
-                        own[b"\n".join(run[i:i + longest])] += 1
-            if sum(map(len, known.values())) > MOST_COUNTED:
-                known.clear()
-            yield from counts.rows(MOST_COUNTED)
-    yield from counts.rows()
+    for lang, chunk in chunks(batches):
+        words, vocabulary = numbered(chunk)
+        yield from count_rows(lang, words[words > 0, None], vocabulary)
+
+
+def count_pairs(batches: Iterator[pd.DataFrame], frequent: bloom.BlockedBloom) -> Iterator[pd.DataFrame]:
+    """Counts of two words in a row that are both frequent."""
+    for lang, chunk in chunks(batches):
+        words, vocabulary = numbered(chunk)
+        often = frequent.may_hold(phrase_digests([bloom.digests([lang.encode("utf-8", "surrogatepass")]), bloom.digests(vocabulary)]))
+        often[0] = False
+        yield from count_rows(lang, windows(words, often[words[:-1]] & often[words[1:]], 2, 2), vocabulary)
 
 
-def _key(lang: str, word: bytes) -> bytes:
-    return lang.encode("utf-8", "surrogatepass") + b"\n" + word + END.encode()
+def count_windows(batches: Iterator[pd.DataFrame], frequent: bloom.BlockedBloom, longest: int) -> Iterator[pd.DataFrame]:
+    """Counts of the ``longest`` words from each place on, or as many as follow in frequent pairs, if three or more."""
+    for lang, chunk in chunks(batches):
+        words, vocabulary = numbered(chunk)
+        own, known = bloom.digests([lang.encode("utf-8", "surrogatepass")]), bloom.digests(vocabulary)
+        often = frequent.may_hold(phrase_digests([own, known[words[:-1]], known[words[1:]]]))
+        yield from count_rows(lang, windows(words, often & (words[:-1] > 0) & (words[1:] > 0), 3, longest), vocabulary)
 
 
 def sum_prefixes(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
-    """Counts of the phrases that windows begin with, from windows in order.
+    """Counts of the phrases of three words or more that windows begin with, from windows in order.
 
     Windows with the same first words stand together, so a phrase's count is complete once its run
     ends, and rare phrases are dropped at once. Runs at either end of the stream may go on in the
     neighbouring partition and are passed on whatever their count.
     """
     lang, started = None, False
-    open_runs: list[list] = []  # of each length from two words on: phrase, count, whether to keep it anyway
+    open_runs: list[list] = []  # of each length from three words on: phrase, count, whether to keep it anyway
     for batch in batches:
         done = []
         for own, window, n in zip(batch["lang"], batch["phrase"], batch["n"]):
@@ -107,7 +144,7 @@ def sum_prefixes(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Dat
                     goes_on += 1
             done += [(lang, phrase, count) for phrase, count, edge in open_runs[goes_on:] if edge or count >= least]
             del open_runs[goes_on:]
-            at = len(open_runs[-1][0]) if open_runs else window.index(END) + 1
+            at = len(open_runs[-1][0]) if open_runs else window.index(END, window.index(END) + 1) + 1
             while at < len(window):
                 at = window.index(END, at) + 1
                 open_runs.append([window[:at], n, not started])
@@ -119,21 +156,31 @@ def sum_prefixes(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.Dat
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """The phrases of up to ``longest`` words that occur ``least`` times in their language, and the words of each language.
 
-    The first has lang, phrase and n, the second lang and total. Only windows of words that are frequent themselves
-    are counted; a Bloom filter of bounded size tells them, and where it errs, more is counted and dropped later.
+    The first has lang, phrase and n, the second lang and total. A phrase is only frequent if its words and pairs are. So
+    words are counted first, then pairs of frequent words, then windows of frequent pairs. Bloom filters of bounded size tell
+    what is frequent; where they err, more is counted and dropped later.
     """
-    spark, counted = docs.sparkSession, "lang string, phrase string, n long"
+    spark, schema = docs.sparkSession, "lang string, phrase string, n long"
     ship_package(spark)
     small_batches(spark)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_or_empty().alias("text"))
-    words = land(texts.mapInPandas(count_words, counted).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word-counts")
-    frequent = words.where(F.col("n") >= least)
-    shared = spark.sparkContext.broadcast(bloom.build(frequent.select(F.concat_ws("\n", "lang", "phrase").alias("key"))))
-    windows = land(texts.mapInPandas(lambda batches: count_windows(batches, shared.value, longest), counted), "phrase-windows")
-    ordered = windows.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-    phrases = (ordered.mapInPandas(lambda batches: sum_prefixes(batches, least), counted)
-               .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    return land(frequent.unionByName(phrases), "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("total"))
+    often, total = F.col("n") >= least, F.sum("n").alias("n")
+
+    def filter_of(frequent: DataFrame):
+        return spark.sparkContext.broadcast(bloom.build(frequent.select("lang", "phrase"), digest=listed_digests))
+
+    words = land(texts.mapInPandas(count_words, schema).groupBy("lang", "phrase").agg(total), "word-counts")
+    known = filter_of(words.where(often))
+    pairs = land(texts.mapInPandas(lambda rows: count_pairs(rows, known.value), schema)
+                 .groupBy("lang", "phrase").agg(total).where(often), "pair-counts")
+    found = words.where(often).unionByName(pairs)
+    if longest > 2:
+        joined = filter_of(pairs)
+        windows = land(texts.mapInPandas(lambda rows: count_windows(rows, joined.value, longest), schema), "phrase-windows")
+        ordered = windows.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+        found = found.unionByName(ordered.mapInPandas(lambda rows: sum_prefixes(rows, least), schema)
+                                  .groupBy("lang", "phrase").agg(total).where(often))
+    return land(found, "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def _stream(counts: DataFrame, order: str, first: Column, longest: int, name: str) -> DataFrame:

@@ -40,18 +40,17 @@ def possible_entries(hosts: pd.Series, paths: pd.Series, listed: bloom.BlockedBl
                for host in hosts.unique()}
     tried = [(host, n) for host, sizes in parents.items() for n in sizes]
     known: dict[str, list[int]] = {}
-    for (host, n), hit in zip(tried, listed.may_hold([_bytes(host[-n:]) for host, n in tried]) if tried else []):
+    for (host, n), hit in zip(tried, listed.may_hold(bloom.digests(_bytes(host[-n:]) for host, n in tried))):
         if hit:
             known.setdefault(host, []).append(n)
     found: list[list[dict[str, int]]] = [[] for _ in range(len(hosts))]
     keys = [(i, n, m) for i, (host, path) in enumerate(zip(hosts, paths)) for n in known.get(host, ())
             for m in path_sizes if m <= len(path)]
-    if keys:
-        host, path = hosts.tolist(), paths.tolist()
-        hits = listed.may_hold([_bytes(host[i][-n:], path[i][:m]) for i, n, m in keys])
-        for k in np.flatnonzero(hits).tolist():
-            i, n, m = keys[k]
-            found[i].append({"host": n, "path": m})
+    host, path = hosts.tolist(), paths.tolist()
+    hits = listed.may_hold(bloom.digests(_bytes(host[i][-n:], path[i][:m]) for i, n, m in keys))
+    for k in np.flatnonzero(hits).tolist():
+        i, n, m = keys[k]
+        found[i].append({"host": n, "path": m})
     return found
 
 

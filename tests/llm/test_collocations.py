@@ -56,12 +56,13 @@ def test_scores_equal_those_of_all_phrases_counted(spark):
 
 
 def test_runs_go_on_over_batches_and_partitions():
-    rows = [("en", f"a\nb\n{x}\n", n) for x, n in (("c", 4), ("d", 5), ("e", 3))] + [("en", "a\nc\n", 2), ("fr", "a\nb\nc\n", 9), ("fr", "b\nc\n", 1)]
+    rows = [("en", f"a\nb\nc\n{x}\n", n) for x, n in (("c", 4), ("d", 5), ("e", 3))] + [
+        ("en", "a\nc\nc\n", 2), ("fr", "a\nb\nc\nd\n", 9), ("fr", "b\nc\nd\n", 1)]
     summed = lambda part: pd.concat(collocations.sum_prefixes(
         (pd.DataFrame([r], columns=["lang", "phrase", "n"]) for r in part), 9))
     for cut in range(len(rows) + 1):
         found = pd.concat([summed(rows[:cut]), summed(rows[cut:])]).groupby(["lang", "phrase"])["n"].sum()
-        assert found["en", "a\nb\n"] == 12 and found["fr", "a\nb\nc\n"] == 9
+        assert found["en", "a\nb\nc\n"] == 12 and found["fr", "a\nb\nc\n"] == found["fr", "a\nb\nc\nd\n"] == 9
 
 
 def test_scores_go_beyond_64_bits(spark):

@@ -52,9 +52,9 @@ def test_the_filter_misses_nothing_and_stays_small(spark):
     for most_bytes, most_false in ((1 << 20, 0.02), (1 << 12, 1.0)):
         held = bloom.build(keys, most_bytes)
         assert held.words.nbytes <= most_bytes
-        assert held.may_hold([b"k%d" % i for i in range(20_000)]).all()
-        assert held.may_hold([b"other%d" % i for i in range(20_000)]).mean() <= most_false
-    assert not bloom.build(keys.limit(0)).may_hold([b"k1"]).any()
+        assert held.may_hold(bloom.digests(b"k%d" % i for i in range(20_000))).all()
+        assert held.may_hold(bloom.digests(b"other%d" % i for i in range(20_000))).mean() <= most_false
+    assert not bloom.build(keys.limit(0)).may_hold(bloom.digests([b"k1"])).any()
 
 
 def test_registered_rules(spark, scratch_dir):
