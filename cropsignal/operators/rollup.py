@@ -147,3 +147,47 @@ def cohort_season_features(monthly: DataFrame, locations: DataFrame,
                  .otherwise(F.col("month").isin(list(other_months))))
     return (tagged.filter(in_season)
             .groupBy("region", "year").agg(*_feature_aggs(suffix)))
+
+
+def fills_as_of(monthly: DataFrame, seasons: Sequence[int], measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
+    """The fill values of ``cascade_impute`` as each of the ``seasons`` would have known them.
+
+    One row per season (``as_of``), region and month with rows up to that year, with ``_fill_`` and
+    the name of each measure. Running sums over the years of a (region, month) give the first stage of all
+    seasons in one pass, and the other stages are aggregates of these, so the work doesn't grow
+    with the number of seasons times the number of readings.
+    """
+    cells = monthly.filter(F.col("year") <= max(seasons)).groupBy("region", "month", "year").agg(
+        F.count("*").alias("_rows"), *[F.sum(m).alias(f"_s_{m}") for m in measures], *[F.count(m).alias(f"_c_{m}") for m in measures])
+    asked = cells.select("region", "month").distinct().select(
+        "*", F.explode(F.array(*map(F.lit, seasons))).alias("year"), F.lit(True).alias("_asked"))
+    # The default frame takes in every row of the same year, so a season's own months count.
+    so_far = Window.partitionBy("region", "month").orderBy("year")
+    known = cells.unionByName(asked, allowMissingColumns=True).select(
+        "region", "month", F.col("year").alias("as_of"), "_asked", F.sum("_rows").over(so_far).alias("_rows"),
+        *[F.try_divide(F.sum(f"_s_{m}").over(so_far), F.sum(f"_c_{m}").over(so_far)).alias(f"_m1_{m}") for m in measures])
+    known = known.filter("_asked AND _rows > 0").drop("_asked")
+
+    def weighted(rows: str, mean: str):
+        return F.try_divide(F.sum(F.col(rows) * F.col(mean)), F.sum(F.when(F.col(mean).isNotNull(), F.col(rows))))
+
+    by_month = known.groupBy("as_of", "month").agg(
+        F.sum("_rows").alias("_month_rows"), *[weighted("_rows", f"_m1_{m}").alias(f"_m2_{m}") for m in measures])
+    overall = by_month.groupBy("as_of").agg(*[weighted("_month_rows", f"_m2_{m}").alias(f"_m3_{m}") for m in measures])
+    return known.join(by_month, ["as_of", "month"]).join(overall, "as_of").select(
+        "as_of", "region", "month", *[F.coalesce(f"_m1_{m}", f"_m2_{m}", f"_m3_{m}").alias(f"_fill_{m}") for m in measures])
+
+
+def season_features_as_of(monthly: DataFrame, seasons: Sequence[int], months: Sequence[int] = SUMMER_MONTHS) -> DataFrame:
+    """``season_features`` of every region and year up to each of the ``seasons``, from what was known by then.
+
+    One row per season (``as_of``), region and year: equal to the features of the monthly rows up to
+    that season alone, for all seasons in one job.
+    """
+    fills = fills_as_of(monthly, seasons)
+    later = F.filter(F.array(*map(F.lit, seasons)), lambda season: season >= F.col("year"))
+    rows = monthly.filter(F.col("month").isin(list(months))).select("region", "year", "month", *CORE_MEASURES, F.explode(later).alias("as_of"))
+    on = rows.region.eqNullSafe(fills.region) & (rows.month == fills.month) & (rows.as_of == fills.as_of)
+    filled = rows.join(fills, on, "left").select(
+        rows.as_of, rows.region, rows.year, *[F.coalesce(rows[m], fills[f"_fill_{m}"]).alias(m) for m in CORE_MEASURES])
+    return filled.groupBy("as_of", "region", "year").agg(*_feature_aggs(season_suffix(months)))
