@@ -1,12 +1,15 @@
 """Archive responses: triage, decoding into daily rows and fetch bookkeeping.
 
-The body of a response is parsed once with ``from_json`` against a fixed
-schema of the fields we use (the ``daily`` arrays, ``error`` and ``reason``),
-so triage and decoding share one parse and all of it runs in the JVM.
+A response is read once into the fields that we use: the ``daily`` arrays of the
+variables asked for, ``error`` and ``reason``. Responses that a fetch landed hold their content parsed
+(``content``, a VARIANT), so triage and decoding read no JSON text; of others the ``body`` is parsed.
+Triage and decoding share one parse and all of it runs in the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,29 +17,45 @@ from pyspark.sql import types as T
 from ..schema import DAILY_MEASURES, MAX_ATTEMPTS, THROTTLE_PAUSE_SECONDS
 from .landing import latest_per_key
 
-BODY_SCHEMA = T.StructType([
-    T.StructField("daily", T.StructType(
-        [T.StructField("time", T.ArrayType(T.StringType()))]
-        + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in DAILY_MEASURES])),
-    T.StructField("error", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
-
 REQUEST_KEY = ("location_id", "start_date", "end_date")
 
 RESPONSE_COLUMNS = ("response_id", "location_id", "region", "start_date", "end_date",
                     "attempt", "status", "requested_at")
 
 
-def with_parsed_body(payloads: DataFrame) -> DataFrame:
-    """Adds ``_is_object`` (the body is one JSON object, nothing after it) and the parsed ``_body``.
+def body_schema(variables: Sequence[str]) -> T.StructType:
+    daily = [T.StructField("time", T.ArrayType(T.StringType())), *[T.StructField(m, T.ArrayType(T.DoubleType())) for m in variables]]
+    return T.StructType([T.StructField("daily", T.StructType(daily)), T.StructField("error", T.BooleanType()),
+                         T.StructField("reason", T.StringType())])
+
+
+def _is_object() -> F.Column:
+    """Whether the body is one JSON object with nothing after it."""
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    return F.coalesce(F.col("body").rlike(r"^\s*\{") & one_value, F.lit(False))
+
+
+def with_content(payloads: DataFrame) -> DataFrame:
+    """Adds ``content``, the body as a VARIANT, NULL unless it is a JSON object: whatever it holds can be read later by name."""
+    return payloads.withColumn("content", F.when(_is_object(), F.try_parse_json("body")))
+
+
+def _from_content(variables: Sequence[str]) -> F.Column:
+    read = lambda path, kind: F.try_variant_get(F.col("content"), path, kind)
+    daily = F.struct(read("$.daily.time", "array<string>").alias("time"), *[read(f"$.daily.{m}", "array<double>").alias(m) for m in variables])
+    has_daily = F.startswith(F.schema_of_variant(read("$.daily", "variant")), F.lit("OBJECT"))
+    return F.struct(F.when(has_daily, daily).alias("daily"), read("$.error", "boolean").alias("error"), read("$.reason", "string").alias("reason"))
+
+
+def with_parsed_body(payloads: DataFrame, variables: Sequence[str] = DAILY_MEASURES) -> DataFrame:
+    """Adds ``_is_object`` (the body is one JSON object, nothing after it) and ``_body``, its fields with the ``variables``.
 
     They pass through ``inline``, which keeps later filters from parsing the body again.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    is_object = F.col("body").rlike(r"^\s*\{") & one_value
-    parsed = F.struct(F.coalesce(is_object, F.lit(False)).alias("_is_object"),
-                      F.from_json("body", BODY_SCHEMA).alias("_body"))
+    if "content" in payloads.columns:
+        parsed = F.struct(F.col("content").isNotNull().alias("_is_object"), _from_content(variables).alias("_body"))
+    else:
+        parsed = F.struct(_is_object().alias("_is_object"), F.from_json("body", body_schema(variables)).alias("_body"))
     return payloads.select("*", F.inline(F.array(parsed)))
 
 
@@ -66,34 +85,34 @@ def triage(payloads: DataFrame) -> DataFrame:
     return outcomes.dropDuplicates(["response_id"])
 
 
-def _arrays_present() -> F.Column:
+def _arrays_present(variables: Sequence[str]) -> F.Column:
     """``daily.time`` and every measure array are present."""
     ok = F.col("_body.daily.time").isNotNull()
-    for m in DAILY_MEASURES:
+    for m in variables:
         ok = ok & F.col(f"_body.daily.{m}").isNotNull()
     return ok
 
 
-def _arrays_complete() -> F.Column:
+def _arrays_complete(variables: Sequence[str]) -> F.Column:
     """Every measure array is present and as long as ``daily.time``."""
     n = F.size("_body.daily.time")
-    ok = _arrays_present()
-    for m in DAILY_MEASURES:
+    ok = _arrays_present(variables)
+    for m in variables:
         ok = ok & (F.size(f"_body.daily.{m}") == n)
     return ok
 
 
-def split_ok_responses(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ok responses that decode cleanly, and ok responses quarantined.
+def split_ok_responses(payloads: DataFrame, variables: Sequence[str] = DAILY_MEASURES) -> tuple[DataFrame, DataFrame]:
+    """Ok responses that decode cleanly into the ``variables``, and ok responses quarantined.
 
     A quarantined response has ``reason`` ``missing_array`` (the day list or
     a measure array is absent) or ``unequal_length`` (a measure array is
     not as long as the day list); it appears once however often it landed.
     """
-    parsed = with_parsed_body(payloads).withColumn("outcome", outcome_expr())
-    ok = parsed.filter(F.col("outcome") == "ok").withColumn("_complete", _arrays_complete())
+    parsed = with_parsed_body(payloads, variables).withColumn("outcome", outcome_expr())
+    ok = parsed.filter(F.col("outcome") == "ok").withColumn("_complete", _arrays_complete(variables))
     good = ok.filter("_complete")
-    reason = (F.when(~_arrays_present(), F.lit("missing_array"))
+    reason = (F.when(~_arrays_present(variables), F.lit("missing_array"))
               .otherwise(F.lit("unequal_length")))
     bad = (ok.filter(~F.col("_complete"))
            .select(*RESPONSE_COLUMNS, reason.alias("reason"))
@@ -101,30 +120,36 @@ def split_ok_responses(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def explode_days(good: DataFrame) -> DataFrame:
-    """One row per element of ``daily.time`` with the matching measure values."""
+def explode_days(good: DataFrame, variables: Sequence[str] = DAILY_MEASURES, within_request: bool = False) -> DataFrame:
+    """One row per element of ``daily.time`` with the matching values of the ``variables``.
+
+    ``within_request`` leaves out days before or after the range that was asked for.
+    """
     zipped = F.arrays_zip(
         F.col("_body.daily.time").alias("time"),
-        *[F.col(f"_body.daily.{m}").alias(m) for m in DAILY_MEASURES],
+        *[F.col(f"_body.daily.{m}").alias(m) for m in variables],
     )
-    days = good.select("location_id", "region", "response_id", "requested_at",
+    days = good.select("location_id", "region", "response_id", "requested_at", "start_date", "end_date",
                        F.inline(zipped))
+    if within_request:
+        days = days.filter(F.to_date("time").between(F.col("start_date"), F.col("end_date")))
     return days.select(
         "location_id", "region",
         F.to_date("time").alias("obs_date"),
-        *[F.col(m) for m in DAILY_MEASURES],
+        *[F.col(m) for m in variables],
         "response_id", "requested_at",
     )
 
 
-def decode_days(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_days(payloads: DataFrame, variables: Sequence[str] = DAILY_MEASURES,
+                within_request: bool = False) -> tuple[DataFrame, DataFrame]:
     """Decoded archive days, one per (location, day), and the rejected responses.
 
     Where responses overlap, the one requested last wins, ties to the larger
     response id. Repeated response rows decode to identical rows.
     """
-    good, bad = split_ok_responses(payloads)
-    days = explode_days(good)
+    good, bad = split_ok_responses(payloads, variables)
+    days = explode_days(good, variables, within_request)
     winners = latest_per_key(days, ["location_id", "obs_date"],
                              [F.col("requested_at").desc(), F.col("response_id").desc()])
     return winners.drop("requested_at"), bad
@@ -189,11 +214,14 @@ def recorded_responses(plan: DataFrame, recordings: DataFrame,
     ``recordings`` has location_id, start_date, end_date, call_no, status and body. As in
     a live fetch, a request is made again until an answer settles it (``ok`` or ``failed``)
     or ``max_attempts`` calls are made, so later recordings stay unread. Requests
-    without a recording get no response.
+    without a recording get no response. A request for a part of a planned period (``planned_start``
+    to ``planned_end``) is answered by what is recorded for that whole period.
     """
     made = F.col("attempts") if "attempts" in plan.columns else F.lit(0)
-    requests = plan.select(*REQUEST_KEY, "region", made.alias("_made"))
-    calls = (requests.join(recordings, list(REQUEST_KEY))
+    period = ("planned_start", "planned_end") if "planned_start" in plan.columns else ("start_date", "end_date")
+    requests = plan.select(*REQUEST_KEY, "region", made.alias("_made"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(period)])
+    recorded = recordings.select("location_id", F.col("start_date").alias("_0"), F.col("end_date").alias("_1"), "call_no", "status", "body")
+    calls = (requests.join(recorded, ["location_id", "_0", "_1"])
              .filter(F.col("call_no").between(F.col("_made") + 1, max_attempts))
              .dropDuplicates([*REQUEST_KEY, "call_no"]))
     answers = with_parsed_body(calls).select(*calls.columns, outcome_expr().alias("_outcome"))

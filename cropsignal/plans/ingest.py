@@ -8,6 +8,7 @@ and the monthly CSV to an output folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from ..operators import landing, payloads, rollup
 from ..operators.audit import daily_coverage, monthly_parse_errors as parse_errors
 from ..operators.audit import region_key_map as key_map
-from ..schema import MONTHLY_MEASURES
+from ..schema import DAILY_MEASURES, MONTHLY_MEASURES
 from ..session import input_tag, work_dir
-from ..sources.archive import Transport, fetch_responses, request_plan
+from ..sources.archive import Transport, fetch_responses, range_requests, request_plan
 from ..sources.bundle import table_exists
 from ..sources.files import land, read_csv, write_csv, write_table
 from ..sources.tables import Tables
@@ -130,37 +131,81 @@ def resume_archive_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.fetch_state(t.weather_payloads, t.locations)
 
 
-def run_archive_fetch(spark: SparkSession, locations: DataFrame, landed_dir: str,
-                      transport: Transport | None = None, recordings: DataFrame | None = None,
-                      chunk_requests: int = 500, **fetch_options) -> DataFrame:
-    """Fetches the archive for every planned request not yet finished and lands
-    the raw responses by appending them to ``landed_dir``.
+def land_responses(requests: DataFrame, landed_dir: str, transport: Transport | None = None,
+                   recordings: DataFrame | None = None, chunk_requests: int = 500, **fetch_options) -> DataFrame:
+    """Makes the ``requests`` and appends the raw responses, with their content parsed, to ``landed_dir``.
 
-    The landed responses are the fetch state: after a stop, a rerun derives
-    which requests are done or given up from them and calls only the rest,
-    so finished requests are never fetched twice. Responses are landed after every
-    ``chunk_requests`` requests or so, which is the most that a stop loses. Returns the landed
-    table. ``fetch_options`` go to ``sources.archive.fetch_responses``.
-
-    With ``recordings`` the archive isn't called: recorded calls answer the requests,
-    all in one go.
+    Responses are landed after every ``chunk_requests`` requests or so, which is the most that a stop loses.
+    With ``recordings`` the archive isn't called: recorded calls answer, all in one go. Returns the landed table.
     """
-    plan = request_plan(locations)
-    if table_exists(spark, landed_dir):
-        state = payloads.fetch_state(spark.read.parquet(landed_dir), locations)
-        plan = payloads.remaining_requests(plan, state)
+    spark = requests.sparkSession
     if recordings is not None:
-        payloads.recorded_responses(plan, recordings).write.mode("append").parquet(landed_dir)
+        payloads.with_content(payloads.recorded_responses(requests, recordings)).write.mode("append").parquet(landed_dir)
         return spark.read.parquet(landed_dir)
     # Landed first, so that which requests remain isn't worked out again for every chunk.
-    requests = land(plan, "archive-requests")
+    requests = land(requests, "archive-requests")
     chunks = -(-requests.count() // chunk_requests) or 1
     for chunk in range(chunks):
         part = requests.filter(F.pmod(F.xxhash64(*payloads.REQUEST_KEY), F.lit(chunks)) == chunk)
-        fetch_responses(part, transport, **fetch_options).write.mode("append").parquet(landed_dir)
+        payloads.with_content(fetch_responses(part, transport, **fetch_options)).write.mode("append").parquet(landed_dir)
     return spark.read.parquet(landed_dir)
 
 
+def run_archive_fetch(spark: SparkSession, locations: DataFrame, landed_dir: str, transport: Transport | None = None,
+                      variables: Sequence[str] = DAILY_MEASURES, **options) -> DataFrame:
+    """Fetches the archive for every planned day not yet landed and lands the raw responses in ``landed_dir``.
+
+    The landed responses are the fetch state: after a stop, a rerun derives from them
+    which requests are done or given up, and which days of the others are covered by
+    responses to whatever ranges. It requests only the ranges of days that are left. Returns the landed
+    table. ``options`` go to ``land_responses``.
+    """
+    plan = request_plan(locations, variables=variables)
+    if table_exists(spark, landed_dir):
+        responses = spark.read.parquet(landed_dir)
+        state = payloads.fetch_state(responses, locations)
+        covered = payloads.explode_days(payloads.split_ok_responses(responses, variables)[0], variables)
+        gaps = payloads.coverage_gaps(payloads.remaining_requests(plan, state), covered)
+        # A range that was asked for before keeps its calls, or is given up.
+        plan = payloads.remaining_requests(range_requests(plan, gaps, variables), state)
+    return land_responses(plan, landed_dir, transport, **options)
+
+
+def run_gap_fill(spark: SparkSession, locations: DataFrame, responses: DataFrame, out_dir: str,
+                 variables: Sequence[str] = DAILY_MEASURES, **options) -> dict[str, str]:
+    """Completes the archive days that ``responses`` hold by requesting only the ranges of planned days they lack.
+
+    Writes ``days`` (stored and fetched ones, told apart by ``fetched``) and ``requests_without_data``. The fetched responses stay
+    in ``responses`` under ``out_dir``, so a restart requests what is still missing. Stored days stay as they are. ``options`` go to ``land_responses``.
+    """
+    out = out_dir.rstrip("/")
+    paths = {name: f"{out}/{name}" for name in ("responses", "stored_days", "days", "requests_without_data")}
+    write_table(payloads.decode_days(responses, variables)[0], paths["stored_days"])
+    stored = spark.read.parquet(paths["stored_days"])
+    plan = request_plan(locations.filter(F.col("feed") == "archive"), variables=variables)
+    known = stored.select("location_id", "obs_date")
+    if table_exists(spark, paths["responses"]):
+        earlier, _ = payloads.decode_days(spark.read.parquet(paths["responses"]), variables, within_request=True)
+        known = known.unionByName(earlier.select("location_id", "obs_date"))
+    requests = land(range_requests(plan, payloads.coverage_gaps(plan, known), variables), "gap-requests")
+    landed = land_responses(requests, paths["responses"], **options)
+    fetched, rejected = payloads.decode_days(landed, variables, within_request=True)
+    fetched = fetched.join(stored.select("location_id", "obs_date"), ["location_id", "obs_date"], "left_anti")
+    columns = ["location_id", "region", "obs_date", *variables]
+    write_table(stored.select(*columns, F.lit(False).alias("fetched"))
+                .unionByName(fetched.select(*columns, F.lit(True).alias("fetched"))), paths["days"])
+    write_table(payloads.requests_without_data(requests, landed, rejected), paths["requests_without_data"])
+    return paths
+
+
+def archive_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored archive days, completed by those that the recorded archive has for the missing ones."""
+    t = Tables(spark, base_dir)
+    paths = run_gap_fill(spark, t.locations, t.weather_payloads, f"{work_dir(spark)}/archive-gaps-{uuid.uuid4().hex}",
+                         recordings=t.archive_recordings)
+    return spark.read.parquet(paths["days"]).drop("region")
+
+
 def run_archive_ingest(spark: SparkSession, locations: DataFrame, out_dir: str, **fetch_options) -> dict[str, str]:
     """Weather of all locations from the archive to monthly tables, one folder of CSV per country.
 
@@ -185,7 +230,7 @@ def fetch_archive_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed responses to every planned request, answered by the recorded calls of the folder."""
     t = Tables(spark, base_dir)
     return run_archive_fetch(spark, t.locations, f"{work_dir(spark)}/archive-responses-{uuid.uuid4().hex}",
-                             recordings=t.archive_recordings)
+                             recordings=t.archive_recordings).drop("content")
 
 
 def archive_ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,7 +238,7 @@ def archive_ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     paths = run_archive_ingest(spark, t.locations, f"{work_dir(spark)}/archive-ingest-{uuid.uuid4().hex}",
                                recordings=t.archive_recordings)
-    return read_csv(spark, paths["monthly_csv"], MONTHLY_CSV_TYPES).select("country", *MONTHLY_CSV_TYPES)
+    return read_csv(spark, paths["monthly_csv"], {"country": "string", **MONTHLY_CSV_TYPES}).select("country", *MONTHLY_CSV_TYPES)
 
 
 def remaining_archive_days(spark: SparkSession, base_dir: str) -> DataFrame:

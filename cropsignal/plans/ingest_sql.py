@@ -60,8 +60,8 @@ _STUDY_START = f"CASE WHEN country = 'CA' THEN DATE '{CA_START_DATE}' ELSE DATE
 
 # The recorded calls stand in for the landed responses; a request ends with the first answer
 # that is ok or failed, or with its fifth.
-ARCHIVE_INGEST_RUN = f"""
-WITH answered AS (
+_ANSWERED_CTE = f"""
+answered AS (
   WITH weather_payloads AS (
     SELECT DISTINCT hash(r.location_id, r.start_date, r.end_date, r.call_no) AS response_id, r.location_id,
            l.region, r.start_date, r.end_date, r.call_no AS attempt, r.status,
@@ -75,7 +75,11 @@ WITH answered AS (
     SELECT location_id, min(attempt) AS attempt FROM triaged WHERE outcome IN ('ok', 'failed') GROUP BY location_id
   )
   SELECT r.* FROM responses r JOIN settled s ON r.location_id = s.location_id AND r.attempt = s.attempt
-),
+)
+"""
+
+ARCHIVE_INGEST_RUN = f"""
+WITH {_ANSWERED_CTE.strip()},
 weather_payloads AS (SELECT * FROM answered),
 {ARCHIVE_DAYS_CTE.strip()}
 SELECT l.country, d.region, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
@@ -83,6 +87,24 @@ SELECT l.country, d.region, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(
 FROM archive_days d JOIN locations l ON d.location_id = l.location_id GROUP BY ALL
 """
 
+# A request for a range of missing days gets what is recorded for the whole period, within its range.
+ARCHIVE_GAP_FILL = f"""
+WITH stored AS (
+  WITH {ARCHIVE_DAYS_CTE.strip()} SELECT * FROM archive_days
+),
+{_ANSWERED_CTE.strip()},
+offered AS (
+  WITH weather_payloads AS (SELECT * FROM answered),
+  {ARCHIVE_DAYS_CTE.strip()} SELECT * FROM archive_days
+)
+SELECT location_id, obs_date, {cols(DAILY)}, false AS fetched FROM stored
+UNION ALL
+SELECT o.location_id, o.obs_date, {cols(DAILY, "o.")}, true AS fetched
+FROM offered o JOIN locations l ON o.location_id = l.location_id
+WHERE l.feed = 'archive' AND o.obs_date BETWEEN {_STUDY_START} AND DATE '{STUDY_END_DATE}'
+  AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.location_id = o.location_id AND s.obs_date = o.obs_date)
+"""
+
 # The CSV export read back holds exactly the rollup's rows.
 MONTHLY_CLIMATE_CSV = MONTHLY_CLIMATE_ROLLUP
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import typed_cell
 from ..session import work_dir
+from .tables import stored_files
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
@@ -49,8 +50,10 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 
     An explicit CSV schema would bind by position and ignore the header, so
     columns are read as strings and cast afterwards. Without ``types`` the
-    types are inferred.
+    types are inferred. A folder that was written without any row is an empty table of the ``types``.
     """
+    if types is not None and not any(name.endswith(".csv") for name, *_ in stored_files(spark, path)):
+        return spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if types is None:

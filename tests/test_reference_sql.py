@@ -21,6 +21,7 @@ CASES = [
     ("triage_weather_payloads", ingest.triage_weather_payloads, ingest_sql.TRIAGE_WEATHER_PAYLOADS),
     ("decode_archive_days", ingest.decode_archive_days, ingest_sql.DECODE_ARCHIVE_DAYS),
     ("archive_ingest_run", ingest.archive_ingest_run, ingest_sql.ARCHIVE_INGEST_RUN),
+    ("archive_gap_fill", ingest.archive_gap_fill, ingest_sql.ARCHIVE_GAP_FILL),
     ("monthly_climate_rollup", ingest.monthly_climate_rollup, ingest_sql.MONTHLY_CLIMATE_ROLLUP),
     ("land_monthly_climate", ingest.land_monthly_climate, ingest_sql.LAND_MONTHLY_CLIMATE),
     ("clean_impact_reports", ingest.clean_impact_reports, ingest_sql.CLEAN_IMPACT_REPORTS),

@@ -69,7 +69,7 @@ def test_csv_round_trip_binds_columns_by_header(spark, scratch_dir):
 
 def test_fetcher_retries_when_throttled(spark):
     base = f"{data_root()}/sf0.001"
-    plan = request_plan(spark.read.parquet(f"{base}/locations.parquet"))
+    plan = request_plan(spark.read.parquet(f"{base}/locations.parquet").filter("location_id % 5 = 0"))
     calls = {}
 
     def transport(url):
@@ -102,7 +102,8 @@ def test_archive_fetch_resumes_only_unfinished_requests(spark, scratch_dir):
     from cropsignal.operators.payloads import fetch_state
     from cropsignal.plans.ingest import run_archive_fetch
 
-    locations = spark.read.parquet(f"{data_root()}/sf0.001/locations.parquet")
+    # A round of calls takes a second or more, so a part of the locations is fetched.
+    locations = spark.read.parquet(f"{data_root()}/sf0.001/locations.parquet").filter("location_id % 5 = 0")
     plan = request_plan(locations).select("location_id", "start_date", "end_date",
                                           "request_url").collect()
     ok_first = {r.request_url for i, r in enumerate(plan) if i % 2 == 0}
