@@ -21,18 +21,31 @@ def _stream_of(spark: SparkSession, base_dir: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     schema = read_table(spark, base_dir, table).schema
     path = table_path(base_dir, table)
-    if any(name.rpartition("/")[0].endswith(f"/{table}.parquet") for name, *_ in stored_files(spark, path)):
+    if _is_folder(spark, path):
         return jobs.file_stream(spark, path, schema, None, max_files_per_trigger)
     return jobs.file_stream(spark, base_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    return any(name.rpartition("/")[0].endswith(".parquet") for name, *_ in stored_files(spark, path))
+
+
+def _stream_out(spark: SparkSession, name: str, base_dir: str, table: str) -> str:
+    """Where a job keeps its tables and progress.
+
+    A folder's new parts go on from there. A single file is read once, so if it is rewritten, the job starts anew.
+    """
+    path = table_path(base_dir, table)
+    return _out(spark, name, base_dir, *([] if _is_folder(spark, path) else [stored_files(spark, path)]))
+
+
 def _out(spark: SparkSession, name: str, base_dir: str, *params) -> str:
     return f"{work_dir(spark)}/{name}-{input_tag(base_dir, *params)}"
 
 
 def stream_daily_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily readings landed continuously into one current row per location and day."""
-    out = _out(spark, "stream_daily_landing", base_dir)
+    out = _stream_out(spark, "stream_daily_landing", base_dir, "daily_obs")
     locations = Tables(spark, base_dir).locations
     jobs.start_daily_landing(spark, _stream_of(spark, base_dir, "daily_obs"), locations, out)
     return jobs.current_daily(spark, out)
@@ -40,7 +53,7 @@ def stream_daily_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly station means kept current while daily readings stream in."""
-    out = _out(spark, "stream_monthly_rollup", base_dir)
+    out = _stream_out(spark, "stream_monthly_rollup", base_dir, "daily_obs")
     locations = Tables(spark, base_dir).locations
     jobs.start_monthly_rollup(spark, _stream_of(spark, base_dir, "daily_obs"), locations, out)
     return jobs.current_monthly(spark, out)
@@ -48,14 +61,14 @@ def stream_monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_payload_decoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive responses triaged and decoded as they land."""
-    out = _out(spark, "stream_payload_decoding", base_dir)
+    out = _stream_out(spark, "stream_payload_decoding", base_dir, "weather_payloads")
     jobs.start_payload_decoding(spark, _stream_of(spark, base_dir, "weather_payloads"), out)
     return jobs.current_archive_days(spark, out)
 
 
 def stream_impact_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current impact figure per region and year as reports and revisions arrive."""
-    out = _out(spark, "stream_impact_reports", base_dir)
+    out = _stream_out(spark, "stream_impact_reports", base_dir, "impact_reports")
     jobs.start_impact_reports(spark, _stream_of(spark, base_dir, "impact_reports"), out)
     return jobs.current_impact(spark, out)
 

@@ -35,6 +35,19 @@ def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``, on whatever store holds it; none if it doesn't exist."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in store.listStatus(hadoop) if entry.isDirectory()) if store.exists(hadoop) else []
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job that wrote to ``path`` came to its end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One input table. Parquet keeps pushdown and column pruning available."""
     return spark.read.parquet(table_path(base_dir, name))

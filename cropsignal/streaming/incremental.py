@@ -15,7 +15,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .jobs import current_monthly, decode_batch, land_daily_batch, refresh_months
+from ..sources.tables import is_complete
+from .jobs import (archive_days_store, current_monthly, daily_store, decode_batch, land_daily_batch, refresh_months,
+                   touched_months)
 from .store import VersionedTable
 
 STATE_SCHEMA = "daily_mark timestamp, payload_mark timestamp"
@@ -28,10 +30,10 @@ def _state_table(out_dir: str) -> VersionedTable:
 def read_state(spark: SparkSession, out_dir: str):
     """The last committed (version, daily mark, payload mark), or None before the first run."""
     table = _state_table(out_dir)
-    if not table.exists(spark):
-        return None
-    return (table.all_rows(spark).orderBy(F.col("version").desc())
-            .select("version", "daily_mark", "payload_mark").first())
+    for version in reversed(table.versions(spark)):
+        if is_complete(spark, table.version_path(version)):  # else a run stopped while it wrote its marks
+            return table.read_version(spark, version).select(F.lit(version).alias("version"), "daily_mark", "payload_mark").first()
+    return None
 
 
 def upsert_monthly(spark: SparkSession, daily: DataFrame, responses: DataFrame,
@@ -61,10 +63,8 @@ def upsert_monthly(spark: SparkSession, daily: DataFrame, responses: DataFrame,
              new_responses.agg(F.max("requested_at").alias("p")).first()["p"])
     good = land_daily_batch(new_daily, locations, out, version)
     days = decode_batch(new_responses, f"{out}/archive", version)
-    touched = (good.select("region", F.year("obs_date").alias("year"),
-                           F.month("obs_date").alias("month"))
-               .unionByName(days.select("region", F.year("obs_date").alias("year"),
-                                        F.month("obs_date").alias("month"))))
+    touched = touched_months(spark, daily_store(out), good).unionByName(
+        touched_months(spark, archive_days_store(f"{out}/archive"), days))
     refresh_months(spark, touched, out, version, archive_dir=f"{out}/archive")
     daily_mark = marks[0] or (state["daily_mark"] if state is not None else None)
     payload_mark = marks[1] or (state["payload_mark"] if state is not None else None)

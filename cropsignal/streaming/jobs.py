@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from ..operators import landing, payloads, rollup
 from ..schema import DAILY_MEASURES, MONTHLY_MEASURES
+from ..sources.files import land
 from .store import VersionedTable
 
 
@@ -123,15 +124,26 @@ def start_daily_landing(spark: SparkSession, source: DataFrame, locations: DataF
 
 # ---------------------------------------------------------------- monthly rollup
 
+def touched_months(spark: SparkSession, store: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The months that a stored batch changes: region, year, month.
+
+    These are its own and those of the rows that it replaces, which may belong to another region.
+    """
+    years = [r["obs_year"] for r in batch.select("obs_year").distinct().collect()]  # calendar years: few
+    stored = store.deciding_rows(spark, F.col("obs_year").isin(years), batch.schema)
+    same = stored.join(batch.select("location_id", "obs_date"), ["location_id", "obs_date"], "left_semi")
+    return same.select("region", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).distinct()
+
+
 def refresh_months(spark: SparkSession, touched: DataFrame, out_dir: str, version: int,
                    archive_dir: str | None = None) -> None:
     """Recomputes the touched (region, year, month) rows from the current landed days.
 
     Reads only the observation years the batch touched (partition pruning), and of them
     the touched calendar months, before repeated readings are dropped; the regions' own
-    months are then kept with a semi join.
+    months are then kept. A month that is left without any day is marked as ``gone``.
     """
-    months = touched.select("region", "year", "month").distinct()
+    months = land(touched.select("region", "year", "month").distinct(), "touched-months")
     dates = [(r["year"], r["month"]) for r in months.select("year", "month").distinct().collect()]
     if not dates:
         return
@@ -141,13 +153,14 @@ def refresh_months(spark: SparkSession, touched: DataFrame, out_dir: str, versio
     if archive_dir is not None and archive_days_store(archive_dir).exists(spark):
         archive = current_archive_days(spark, archive_dir, where)
         days = rollup.daily_union(days, archive)
-    fresh = rollup.monthly_rollup(days).join(months, ["region", "year", "month"], "left_semi")
-    monthly_store(out_dir).write_version(fresh, version)
+    fresh = rollup.monthly_rollup(days).withColumn("gone", F.lit(False))
+    kept = months.join(fresh, ["region", "year", "month"], "left").withColumn("gone", F.coalesce("gone", F.lit(True)))
+    monthly_store(out_dir).write_version(kept, version)
 
 
 def current_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored monthly table: the latest recomputation of every month."""
-    return monthly_store(out_dir).current(spark).select(
+    return monthly_store(out_dir).current(spark).filter("NOT gone").select(
         "region", "year", "month", *MONTHLY_MEASURES)
 
 
@@ -156,9 +169,7 @@ def start_monthly_rollup(spark: SparkSession, source: DataFrame, locations: Data
     """Streams daily readings, lands them and keeps the touched months current."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = land_daily_batch(batch, locations, out_dir, batch_id)
-        touched = good.select("region", F.year("obs_date").alias("year"),
-                              F.month("obs_date").alias("month"))
-        refresh_months(spark, touched, out_dir, batch_id)
+        refresh_months(spark, touched_months(spark, daily_store(out_dir), good), out_dir, batch_id)
 
     return _run(source, handle, StreamRun(out_dir), available_now)
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cropsignal.operators import landing, payloads, rollup
 from cropsignal.sources.tables import Tables
+from cropsignal.plans import streams
 from cropsignal.streaming import incremental, jobs
+from cropsignal.streaming.store import VersionedTable
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
 
@@ -139,3 +141,52 @@ def test_upsert_repeated_after_a_stop_counts_nothing_twice(spark, tables, scratc
     archive, _ = payloads.decode_days(responses)
     want = rollup.monthly_rollup(rollup.daily_union(station, archive))
     assert_same_rows(spark_rows(incremental.stored_monthly(spark, out)), spark_rows(want), "restart")
+
+
+def test_reads_open_few_versions_after_many_batches(spark, scratch_dir):
+    """Also if the job stopped while it folded."""
+    table = VersionedTable(f"{scratch_dir}/t", ["k"], [F.col("at").desc()], ["part"], fold_every=5)
+    rows = lambda v: spark.createDataFrame([(v % 7, v, v % 2), (100 + v, v, 0), (3, -v, 1)], "k int, at int, part int").coalesce(1)
+    for v in range(23):
+        table.write_version(rows(v), v)
+    fold, versions = table.to_read(spark)
+    assert (fold, versions) == (19, [20, 21, 22])
+    want = sorted([(k, max(v for v in range(23) if v % 7 == k)) for k in range(7)] + [(100 + v, v) for v in range(23)])
+    current = lambda: sorted((r["k"], r["at"]) for r in table.current(spark).collect())
+    assert current() == want
+    os.remove(f"{table.fold_path(19)}/_SUCCESS")
+    assert table.to_read(spark) == (14, list(range(15, 23))) and current() == want
+    table.write_version(rows(22), 22)  # a batch repeated after the stop
+    table.fold(spark, 22)
+    assert table.to_read(spark) == (22, []) and current() == want
+
+
+def test_readings_that_move_to_another_region_leave_their_old_month(spark, tables, scratch_dir):
+    import datetime as dt
+    daily = tables.daily_obs.filter("year(obs_date) < 1998")
+    own = daily.groupBy("location_id").agg(F.min("obs_date").alias("d")).orderBy("location_id").first()
+    # Made-up corrections for the test: a location's first months belong to another region, one that had none before.
+    moved = (daily.filter((F.col("location_id") == own["location_id"]) & (F.col("obs_date") < own["d"] + dt.timedelta(100)))
+             .withColumns({"region": F.lit("ZZ1"), "ingested_at": F.lit(dt.datetime(2026, 1, 1)), "obs_id": F.col("obs_id") + 10**9}))
+    whole, nothing = daily.unionByName(moved), tables.weather_payloads.limit(0)
+    out = f"{scratch_dir}/out"
+    incremental.upsert_monthly(spark, daily, nothing, tables.locations, out)
+    incremental.upsert_monthly(spark, whole, nothing, tables.locations, out)
+    station, _ = landing.land_daily(whole, tables.locations)
+    want = spark_rows(rollup.monthly_rollup(station))
+    assert any(r[0] == "ZZ1" for r in want)
+    assert_same_rows(spark_rows(incremental.stored_monthly(spark, out)), want)
+
+
+def test_a_table_rewritten_in_place_is_read_anew(spark, tables, scratch_dir):
+    reports = tables.impact_reports.coalesce(1)
+
+    def rewrite(df):
+        df.write.mode("overwrite").parquet(f"{scratch_dir}/tmp")
+        part = next(f for f in os.listdir(f"{scratch_dir}/tmp") if f.endswith(".parquet"))
+        os.replace(f"{scratch_dir}/tmp/{part}", f"{scratch_dir}/impact_reports.parquet")
+        spark.catalog.refreshByPath(f"{scratch_dir}/impact_reports.parquet")
+
+    for df in (reports.filter("report_id % 2 = 0"), reports):
+        rewrite(df)
+        assert_same_rows(spark_rows(streams.stream_impact_reports(spark, scratch_dir)), spark_rows(landing.clean_impact_reports(df)))
