@@ -5,7 +5,7 @@ They only ever see result tables (one row per variable), never raw rows.
 
 The two-sided tail probability of t on ``df`` degrees of freedom is the
 regularised incomplete beta function I_x(df/2, 1/2) at x = df / (df + t^2),
-evaluated with a Lentz continued fraction. Quantiles invert it by bisection.
+evaluated as a continued fraction. Quantiles invert it by bisection.
 """
 
 from __future__ import annotations
@@ -16,34 +16,20 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-300
-_TOL = 1e-15
-
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _EPS else _EPS)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _EPS else _EPS)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _EPS else _EPS
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _EPS else _EPS)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _EPS else _EPS
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _TOL:
-            return h
-    raise ArithmeticError(f"the incomplete beta function of {a}, {b} at {x} does not converge")
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function.
+
+    Terms alternate between d(2m) = m (b-m) x / ((a+2m-1) (a+2m)) and
+    d(2m+1) = -(a+m) (a+b+m) x / ((a+2m) (a+2m+1)). The terms needed grow with the root of the larger parameter,
+    so their number is set first and the fraction is worked out from its end.
+    """
+    value = 1.0
+    for k in range(100 + int(8 * math.sqrt(max(a, b))), 0, -1):
+        m, odd = divmod(k, 2)
+        term = -(a + m) * (a + b + m) / (a + k) if odd else m * (b - m) / (a + k - 1)
+        value = 1.0 + term * x / ((a + k - 1) if odd else (a + k)) / value
+    return 1.0 / value
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:

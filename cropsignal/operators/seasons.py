@@ -110,3 +110,21 @@ def climate_drivers(monthly: DataFrame, locations: DataFrame, outcomes: DataFram
     found = correlations_by(values, ["country", "measure"], "value", "outcome").withColumn("variable", label)
     order = Window.partitionBy("country").orderBy("p_value", F.abs("pearson_r").desc(), "variable")
     return found.select("country", "variable", "n", "pearson_r", "p_value", F.row_number().over(order).alias("rank"))
+
+
+def drivers_by_period(panel: DataFrame, cut: int, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
+    """Measures ranked by how they track ``pathogen_impact`` in each province, up to the year ``cut`` and after it.
+
+    ``panel`` has region, year, pathogen_impact and the measures. A province is the region's text before its
+    first digit, or ``all``; a period is ``early``, ``late`` or ``all``. Groups in which either side is constant are left out.
+    """
+    province = F.regexp_extract("region", r"^([^0-9]*)", 1)
+    period = F.when(F.col("year") <= cut, F.lit("early")).otherwise(F.lit("late"))
+    readings = F.array(*[F.struct(F.lit(m).alias("variable"), F.col(m).alias("reading")) for m in measures])
+    rows = panel.dropna(subset=["pathogen_impact"]).select(
+        "pathogen_impact", F.explode(F.array(province, F.lit("all"))).alias("province"), period.alias("own"), readings.alias("readings"))
+    rows = rows.select("pathogen_impact", "province", F.explode(F.array("own", F.lit("all"))).alias("period"), F.inline("readings"))
+    found = correlations_by(rows.dropna(subset=["reading"]), ["province", "period", "variable"], "reading", "pathogen_impact")
+    order = Window.partitionBy("province", "period").orderBy("p_value", F.abs("pearson_r").desc(), "variable")
+    return found.select("province", "period", "variable", F.col("n").cast("bigint").alias("n"), "pearson_r", "p_value",
+                        F.row_number().over(order).alias("rank"))

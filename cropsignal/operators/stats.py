@@ -83,7 +83,13 @@ def correlation_screen(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
         F.struct(F.lit(x).alias("variable"), F.col(f"_v{i}").alias("varies"),
                  F.col(f"_r{i}").alias("pearson_r"))
         for i, x in enumerate(xs)])))
-    rows = _with_p_value(rows.filter(F.col("_y_varies") & F.col("varies")))
+    return rank_correlations(rows.filter(F.col("_y_varies") & F.col("varies")))
+
+
+def rank_correlations(rows: DataFrame) -> DataFrame:
+    """Rows of variable, n and pearson_r with display label, p-value and rank."""
+    ship_package(rows.sparkSession)
+    rows = _with_p_value(rows)
     # One row per variable: ranking these few rows on one partition is cheap.
     order = Window.orderBy(F.col("p_value").asc_nulls_last(), F.col("_abs_t").desc_nulls_last(),
                            F.col("variable"))
@@ -151,6 +157,13 @@ class OlsFit:
         return 1.0 - (1.0 - r2) * (self.n - 1) / self.dof
 
 
+def solve_normal(xtx: np.ndarray, rel_tol: float = 1e-10) -> tuple[np.ndarray, int]:
+    """The pseudo-inverse of X'X and the rank of the design: its eigenvalues above ``rel_tol`` times the largest."""
+    vals, vecs = np.linalg.eigh(xtx)
+    keep = vals > rel_tol * max(vals.max(), 0.0)
+    return (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T, int(keep.sum())
+
+
 def ols_fit(df: DataFrame, xs: Sequence[str], y: str, rel_tol: float = 1e-10) -> OlsFit:
     """Ordinary least squares of y on xs plus an intercept, no penalty.
 
@@ -178,10 +191,7 @@ def ols_fit(df: DataFrame, xs: Sequence[str], y: str, rel_tol: float = 1e-10) ->
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = row[f"xx{i}_{j}"]
     xty = np.array([row[f"xy{i}"] for i in range(k)])
-    vals, vecs = np.linalg.eigh(xtx)
-    keep = vals > rel_tol * max(vals.max(), 0.0)
-    rank = int(keep.sum())
-    inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
+    inv, rank = solve_normal(xtx, rel_tol)
     coef = inv @ xty
     fitted = F.lit(float(coef[0]))
     for x, b in zip(xs, coef[1:]):

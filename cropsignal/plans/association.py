@@ -13,14 +13,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import panels, rollup, stats
 from ..operators.audit import measure_display_names as display_names
 from ..operators.landing import clean_impact_reports as current_impact
+from ..operators.moments import Moments
 from ..schema import MONTHLY_MEASURES, SUMMER_MONTHS
 from ..session import ensure_checkpoint_dir
 from ..sources.files import write_csv
-from ..sources.tables import Tables
+from ..sources.tables import Tables, is_complete
+from ..streaming.store import VersionedTable
 from .ingest import monthly_climate_rollup
 
 
@@ -93,6 +96,38 @@ def region_stress_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return panels.region_stress_panel(impact, season_means(spark, base_dir))
 
 
+def association_store(out_dir: str) -> VersionedTable:
+    return VersionedTable(f"{out_dir.rstrip('/')}/association_moments", [], [])
+
+
+def stored_association(spark: SparkSession, out_dir: str, before: int | None = None) -> dict[str, Moments]:
+    """The moments that ``add_reports`` stored last (before the version ``before``), by study; empty at first."""
+    store = association_store(out_dir)
+    for version in reversed(store.versions(spark)):
+        if (before is None or version < before) and is_complete(spark, store.version_path(version)):
+            return {row["study"]: Moments(*[row[c] for c in Moments.__dataclass_fields__])
+                    for row in store.read_version(spark, version).collect()}
+    return {}
+
+
+def add_reports(reports: DataFrame, season: DataFrame, out_dir: str, version: int) -> dict[str, Moments]:
+    """Takes new impact reports into the stored moments of both studies, without reading earlier reports.
+
+    ``version`` numbers the deliveries from 0, as a stream numbers its batches; one that is repeated after a stop replaces
+    itself. The moments returned give the ``correlations`` and the ``regression`` over all reports so far.
+    ``season`` must be the same for all of them.
+    """
+    spark, columns = reports.sparkSession, [*MONTHLY_MEASURES, "pathogen_impact"]
+    earlier = stored_association(spark, out_dir, version)
+    found = {}
+    for study, panel in (("correlation", panels.correlation_panel), ("regression", panels.regression_panel)):
+        new = Moments.of(panel(reports, season), columns)
+        found[study] = earlier[study].merge(new) if study in earlier else new
+    rows = [moments.to_table(spark).withColumn("study", F.lit(study)) for study, moments in found.items()]
+    association_store(out_dir).write_version(rows[0].unionByName(rows[1]), version)
+    return found
+
+
 def run_association_study(spark: SparkSession, base_dir: str, out_dir: str,
                           monthly: DataFrame | None = None) -> dict[str, str]:
     """Writes the ranked correlations and the regression tables as headed CSV."""

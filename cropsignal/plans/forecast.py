@@ -16,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import FEATURE_DISPLAY_NAMES, to_measure, to_year
+from ..functions.columns import feature_label, to_measure, to_year
 from ..operators import evaluation, labels as lab, rollup
 from ..operators.audit import filter_counts, unmatched_cohorts as cohort_report
 from ..operators.forest import ForestSpec, feature_importance, fit_forest, score
@@ -188,9 +188,31 @@ INCIDENCE_METADATA_SCHEMA = ("feature_cols array<string>, spring_states array<st
                              "split_year int, bins string, model_path string")
 
 
-def _pretty(code: str) -> str:
-    stem = code.split("_m", 1)[0]
-    return FEATURE_DISPLAY_NAMES.get(stem, stem).strip()
+class Audit:
+    """Row counts taken on the way: the rows are counted as the job's own write reads them, without another pass.
+
+    The stages and counts are those of ``row_audit``.
+    """
+
+    def __init__(self, job: str):
+        self.job, self.taken = job, []
+
+    def watch(self, df: DataFrame, **stages) -> DataFrame:
+        """``df``, whose rows that meet each stage's condition are counted when it is next read."""
+        seen = Observation()
+        self.taken.append((seen, list(stages)))
+        return df.observe(seen, *[F.count_if(condition).alias(stage) for stage, condition in stages.items()])
+
+    def write(self, spark: SparkSession, out: str) -> None:
+        rows = [(self.job, stage, seen.get[stage]) for seen, stages in self.taken for stage in stages]
+        write_table(spark.createDataFrame(rows, "job string, stage string, n_rows bigint"), f"{out}/row_audit")
+
+
+def _audited_rows(audit: Audit, labels: DataFrame, features: DataFrame, columns: Sequence[str], cut: int) -> DataFrame:
+    """The training and test rows, with the counts of labels and joined rows taken as they are read."""
+    labels = audit.watch(labels, labelled=F.lit(True), train_labelled=F.col("year") <= cut, test_labelled=F.col("year") > cut)
+    return audit.watch(lab.training_rows(labels, features, columns, cut),
+                       train_joined=F.col("split") == "train", test_joined=F.col("split") == "test")
 
 
 def _write_metrics(scored: DataFrame, out: str, labels, empty_row_as_null: bool,
@@ -221,14 +243,17 @@ def run_impact_forecast(spark: SparkSession, base_dir: str, out_dir: str,
                         threshold: float = IMPACT_THRESHOLD, monthly: DataFrame | None = None) -> str:
     """Fits the Canadian forest, scores the held-out years and writes every output.
 
-    Writes ``training_rows``, ``scored`` (hold-out rows), ``metrics/*``, ``importance`` (CSV
+    Writes ``training_rows``, ``row_audit``, ``scored`` (hold-out rows), ``metrics/*``, ``importance`` (CSV
     and Parquet) and the model bundle under ``bundle``.
     """
     out = out_dir.rstrip("/")
-    labels = impact_labels(spark, base_dir, threshold)
-    cut, _ = lab.split_year(labels)
-    rows = _landed_rows(spark, lab.training_rows(
-        labels, season_features(spark, base_dir, monthly=monthly), IMPACT_FEATURES, cut), out)
+    cut, _ = lab.split_year(impact_labels(spark, base_dir, threshold))
+    audit = Audit("impact")
+    reports = audit.watch(Tables(spark, base_dir).impact_reports, read=F.lit(True),
+                          rollup_dropped=F.col("region").isin(list(PROVINCE_ROLLUP_CODES)))
+    rows = _landed_rows(spark, _audited_rows(audit, lab.impact_labels(reports, threshold),
+                                             season_features(spark, base_dir, monthly=monthly), IMPACT_FEATURES, cut), out)
+    audit.write(spark, out)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = fit_forest(train, IMPACT_FEATURES, spec)
@@ -241,8 +266,9 @@ def run_impact_forecast(spark: SparkSession, base_dir: str, out_dir: str,
     write_table(importance, f"{out}/importance")
     write_csv(importance.orderBy("rank"), f"{out}/importance_csv", single_file=True)
     bundle_dir = f"{out}/bundle"
+    names = spark.range(1).select(F.array(*[feature_label(F.lit(c)) for c in IMPACT_FEATURES])).first()[0]
     meta = spark.createDataFrame([(
-        list(IMPACT_FEATURES), [_pretty(c) for c in IMPACT_FEATURES], list(SUMMER_MONTHS), cut,
+        list(IMPACT_FEATURES), names, list(SUMMER_MONTHS), cut,
         f"PathogenImpact <= {threshold} -> 0, > {threshold} -> 1", bundle.model_path(bundle_dir),
     )], IMPACT_METADATA_SCHEMA)
     bundle.save_bundle(model, meta, bundle_dir)
@@ -254,10 +280,12 @@ def run_incidence_forecast(spark: SparkSession, base_dir: str, out_dir: str,
                            states: Sequence[str] = SPRING_STATES) -> str:
     """Fits the US forest, scores the held-out years and writes every output."""
     out = out_dir.rstrip("/")
-    labels = incidence_labels(spark, base_dir)
-    cut, _ = lab.split_year(labels)
+    cut, _ = lab.split_year(incidence_labels(spark, base_dir))
+    audit = Audit("incidence")
+    labels = lab.incidence_labels(audit.watch(Tables(spark, base_dir).incidence_reports, read=F.lit(True)))
     features = cohort_season_features(spark, base_dir, states)
-    rows = _landed_rows(spark, lab.training_rows(labels, features, INCIDENCE_FEATURES, cut), out)
+    rows = _landed_rows(spark, _audited_rows(audit, labels, features, INCIDENCE_FEATURES, cut), out)
+    audit.write(spark, out)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = fit_forest(train, INCIDENCE_FEATURES, spec)

@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.labels import split_year
+from ..operators.panels import region_stress_panel
+from ..operators.seasons import drivers_by_period
 from ..session import input_tag, work_dir
+from ..sources.files import land
 from ..sources.tables import Tables, read_table, stored_files, table_path
 from ..streaming import incremental, jobs
+from .association import season_means
+from .forecast import impact_labels
 
 
 def _stream_of(spark: SparkSession, base_dir: str, table: str,
@@ -73,6 +79,18 @@ def stream_impact_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.current_impact(spark, out)
 
 
+def live_disease_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which weather measures track disease in each province, kept current as reports and revisions arrive.
+
+    Reports are streamed into the current figure per region and year, so new ones are taken in without
+    reading earlier ones again; season weather is read as it stands.
+    """
+    impact = land(stream_impact_reports(spark, base_dir), "current-impact")
+    cut, _ = split_year(impact_labels(spark, base_dir))
+    panel = region_stress_panel(impact, season_means(spark, base_dir))
+    return drivers_by_period(land(panel, "driver-panel"), cut)
+
+
 def upsert_monthly_climate(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """The monthly table built as of a time T, then brought current by merging later rows.
 
