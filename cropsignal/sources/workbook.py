@@ -12,7 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -35,6 +35,12 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _text(parent: ElementTree.Element) -> str:
+    """The text of a cell or shared string, with signs written as _xHHHH_ read back."""
+    text = "".join(t.text or "" for t in parent.iter(f"{{{_NS['m']}}}t"))
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text)
+
+
 def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     """Cell text of the first sheet of one workbook, row by row."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -42,7 +48,7 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in z.namelist():
             root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+                shared.append(_text(si))
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         sheet = book.find("m:sheets/m:sheet", _NS)
         rel_id = sheet.get(f"{{{_NS['r']}}}id")
@@ -58,7 +64,7 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
         for c in row.findall("m:c", _NS):
             kind = c.get("t")
             if kind == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                value = _text(c)
             else:
                 v = c.find("m:v", _NS)
                 value = None if v is None else v.text
@@ -66,21 +72,22 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
                     value = shared[int(value)]
                 elif kind == "b" and value is not None:
                     value = "TRUE" if value == "1" else "FALSE"
-            cells[_column_index(c.get("r"))] = value
+            # A cell without a reference stands right after the one before it.
+            cells[_column_index(c.get("r")) if c.get("r") else max(cells, default=-1) + 1] = value or None
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows
 
 
-def _decode(columns: list[str]):
+def _decode(columns: list[str], required: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
                 rows = first_sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [h.strip() if isinstance(h, str) else h for h in rows[0]]
+                header = [h.strip() if isinstance(h, str) else h for h in rows[0]] if rows else []
+                if lacking := [name for name in required if name not in header]:
+                    raise ValueError(f"{path} lacks {', '.join(lacking)}")
                 where = {name: header.index(name) for name in columns if name in header}
                 for r in rows[1:]:
                     out.append([path] + [r[where[c]] if c in where and where[c] < len(r) else None
@@ -90,17 +97,18 @@ def _decode(columns: list[str]):
 
 
 def read_workbooks(spark: SparkSession, folder: str, types: Mapping[str, str],
-                   pattern: str = "*.xlsx") -> DataFrame:
+                   pattern: str = "*.xlsx", required: Sequence[str] = ()) -> DataFrame:
     """Rows of the first sheet of every workbook in ``folder``, typed by column name.
 
     ``types`` maps header names to Spark types; cells that do not convert are
-    NULL. A ``source_file`` column tells which workbook each row came from.
+    NULL, and so are empty ones. A ``source_file`` column tells which workbook each row came from. A
+    workbook without one of the ``required`` columns stops the run with an error that names both.
     """
     ship_package(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .load(folder).select("path", "content"))
     columns = list(types)
     schema = "source_file string, " + ", ".join(f"`{c}` string" for c in columns)
-    text = files.mapInPandas(_decode(columns), schema)
+    text = files.mapInPandas(_decode(columns, required), schema)
     return text.select("source_file", *[typed_cell(f"`{c}`", t).alias(c)
                                         for c, t in types.items()])

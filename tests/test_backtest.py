@@ -64,5 +64,31 @@ def test_features_of_all_seasons_equal_those_of_each_alone(spark):
 
 def test_summary_counts_per_year(spark):
     rows = [(2001, 9, 0, 0, 0), (2001, 9, 0, 0, 1), (2001, 9, 0, 1, 1), (2002, 12, 1, 1, 0)]
-    got = Counter(tuple(r) for r in backtest.summarise(spark.createDataFrame(rows, backtest.SCORED)).collect())
+    got = Counter(tuple(r) for r in backtest.summarise(spark.createDataFrame(rows, "test_year int, n_train bigint, majority int, label int, prediction int")).collect())
     assert got == Counter([(2001, 9, 3, 2 / 3, 0.75, 2 / 3), (2002, 12, 1, 0.0, 0.0, 1.0)])
+
+
+def test_early_warning_uses_nothing_later_than_its_month(spark, scratch_dir):
+    base = f"{data_root()}/odd"
+    whole = {r["last_month"]: r for r in backtest.early_warning_lead(spark, base, SMALL).collect()}
+    assert set(whole) == {5, 6, 7, 8}
+    tables = Tables(spark, base)
+    write_table(tables.daily_obs.filter("month(obs_date) <= 6"), f"{scratch_dir}/daily_obs.parquet")
+    for name in ("locations", "impact_reports", "weather_payloads"):
+        write_table(getattr(tables, name), f"{scratch_dir}/{name}.parquet")
+    early = {r["last_month"]: r for r in backtest.early_warning_lead(spark, scratch_dir, SMALL).collect()}
+    fixed = lambda r: (r["n_train"], r["n_test"], r["majority_accuracy"])
+    assert fixed(early[5]) == fixed(whole[5]) and fixed(early[6]) == fixed(whole[6])
+
+
+def test_settings_are_chosen_on_earlier_years(spark, scratch_dir):
+    base = f"{data_root()}/odd"
+    settings = [(2, 5, 2), (2, 5, 3), (14, 10, 3)]
+    paths = backtest.search_settings(spark, base, scratch_dir, SMALL, settings)
+    found = spark.read.parquet(paths["settings"]).orderBy("rank").collect()
+    assert sorted(tuple(r)[:3] for r in found) == settings and [r["rank"] for r in found] == [1, 2, 3]
+    assert [r["balanced_accuracy"] for r in found] == sorted((r["balanced_accuracy"] for r in found), reverse=True)
+    train = forecast.impact_training_rows(spark, base).filter("split = 'train'")
+    assert {r["n_train"] + r["n_valid"] for r in found} == {train.count()}
+    assert spark.read.parquet(paths["holdout"]).first()["n"] > 0
+    assert (14, 10, 3) in backtest.SETTINGS
