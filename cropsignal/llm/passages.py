@@ -42,11 +42,15 @@ def _phrases(hashes: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def standing_phrases(hashes: np.ndarray) -> np.ndarray:
-    """The distinct phrases that stand for the windows of a document: about one word in 22."""
+def standing_phrases(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct phrases that stand for the windows of a document, about one word in 22, and a word where each begins."""
     if len(hashes) < WINDOW:
-        return np.empty(0, np.uint64)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(_phrases(hashes), WINDOW - PHRASE + 1).min(1))
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    there = _phrases(hashes)
+    least = np.lib.stride_tricks.sliding_window_view(there, WINDOW - PHRASE + 1).argmin(1)
+    at = np.unique(least + np.arange(len(least)))
+    found, first = np.unique(there[at], return_index=True)
+    return found, at[first]
 
 
 def windows(hashes: np.ndarray) -> list[np.ndarray]:
@@ -61,60 +65,56 @@ def windows(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _digest(docs: DataFrame) -> DataFrame:
-    """doc_id, n_words, digest (SHA-256 of the words joined by spaces) and phrases."""
+    """doc_id, n_words, digest (SHA-256 of the words joined by spaces), phrases and a place of each."""
 
-    @F.pandas_udf("n_words long, digest binary, phrases array<long>")
+    @F.pandas_udf("n_words long, digest binary, phrases array<long>, places array<int>")
     def digest(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             words = words_of(text)
-            own = standing_phrases(_hashes(words)) if len(words) >= WINDOW else np.empty(0, np.uint64)
-            rows.append((len(words), hashlib.sha256(b" ".join(words)).digest(), own.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_words", "digest", "phrases"])
+            own, at = standing_phrases(_hashes(words) if len(words) >= WINDOW else np.empty(0, np.uint64))
+            rows.append((len(words), hashlib.sha256(b" ".join(words)).digest(), own.view(np.int64), at.astype(np.int32)))
+        return pd.DataFrame(rows, columns=["n_words", "digest", "phrases", "places"])
 
     return docs.withColumn("d", digest("text")).select("doc_id", "d.*")
 
 
-def locate(texts: list[str], phrases: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """Each text's words, their hashes and the words at which any of the ``phrases`` begins.
-
-    The phrases' words are read from the texts that they come from and compiled into one
-    automaton, through which every text is passed.
-    """
+def compiled(texts: list[list[bytes]], places: list[np.ndarray]):
+    """An automaton of the phrases that begin at the ``places`` of each text; None if there are none."""
     import ahocorasick
 
-    automaton, read = ahocorasick.Automaton(), []
-    for text, own in zip(texts, phrases):
-        words = words_of(text)
-        hashes = _hashes(words)
-        read.append((words, hashes))
-        there = _phrases(hashes)
-        at = np.flatnonzero(np.isin(there, own))
-        for i in at[np.unique(there[at], return_index=True)[1]].tolist():
-            phrase = b" " + b" ".join(words[i:i + PHRASE]) + b" "
-            phrase = phrase.decode("utf-8", "surrogatepass")
+    automaton = ahocorasick.Automaton()
+    for words, own in zip(texts, places):
+        for i in own.tolist():
+            phrase = (b" " + b" ".join(words[i:i + PHRASE]) + b" ").decode("utf-8", "surrogatepass")
             automaton.add_word(phrase, len(phrase))
     if not len(automaton):
-        return
+        return None
     automaton.make_automaton()
-    for words, hashes in read:
-        text = " " + b" ".join(words).decode("utf-8", "surrogatepass") + " "
-        ends = [end - size + 1 for end, size in automaton.iter(text)]
-        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) == 32)
-        yield words, hashes, np.searchsorted(spaces, np.unique(np.array(ends, np.int64)))
+    return automaton
+
+
+def locate(words: list[bytes], automaton) -> np.ndarray:
+    """The words of a text at which any phrase of the automaton begins."""
+    text = " " + b" ".join(words).decode("utf-8", "surrogatepass") + " "
+    begins = np.fromiter((end - size + 1 for end, size in automaton.iter(text)), np.int64)
+    spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) == 32)
+    return np.searchsorted(spaces, np.unique(begins))
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows around located phrases: w1, w2 (their hashes), doc_id and start."""
     for batch in batches:
-        own = [np.asarray(p, np.int64).view(np.uint64) for p in batch["phrases"]]
-        for doc, (words, hashes, at) in zip(batch["doc_id"], locate(batch["text"].tolist(), own)):
+        texts = [words_of(text) for text in batch["text"]]
+        automaton = compiled(texts, [np.asarray(p, np.int64) for p in batch["places"]])
+        for doc, words in zip(batch["doc_id"], texts):
+            at = locate(words, automaton)
             around = np.zeros(len(words) + 1, np.int64)
             np.add.at(around, np.maximum(0, at - (WINDOW - PHRASE)), 1)
             np.add.at(around, at + 1, -1)
             starts = np.flatnonzero(np.cumsum(around)[:max(0, len(words) - WINDOW + 1)])
             if len(starts):
-                w1, w2 = windows(hashes)
+                w1, w2 = windows(_hashes(words))
                 yield pd.DataFrame({"w1": w1[starts].view(np.int64), "w2": w2[starts].view(np.int64),
                                     "doc_id": doc, "start": starts.astype(np.int32)})
 
@@ -140,19 +140,19 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     Documents with the same words are found by their digest, and only the first goes
     on. A window recurs only if the phrase that stands for it does, so windows are hashed
-    and compared just around phrases that occur in several documents. Automata are
-    compiled for each batch of documents from the phrases known to recur in it, so their size is bounded
-    by the batch and the work grows with the text.
+    and compared just around phrases that occur in several documents. Each batch of documents has its own
+    automaton of the phrases known to recur, which finds every place they have in the batch. So an automaton's
+    size is bounded by the batch, and the work grows with the text.
     """
     ship_package(docs.sparkSession)
     small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     read = land(_digest(texts), "passage-digests")
-    firsts = land(read.groupBy("digest").agg(F.min(F.struct("doc_id", "phrases")).alias("f"))
-                  .select("digest", "f.doc_id", "f.phrases"), "passage-firsts")
-    standing = firsts.select("doc_id", F.explode("phrases").alias("phrase"))
-    recurring = standing.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    confirmed = standing.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
+    firsts = land(read.groupBy("digest").agg(F.min("doc_id").alias("first")), "passage-firsts")
+    standing = (read.where(F.size("phrases") > 0).join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
+                .select("doc_id", F.inline(F.arrays_zip("phrases", "places")).alias("phrase", "place")))
+    recurring = standing.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("phrase")
+    confirmed = standing.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     concerned = land(texts.join(confirmed, "doc_id"), "passage-texts")
     found = land(concerned.mapInPandas(_candidates, "w1 long, w2 long, doc_id long, start int"), "passage-windows")
     earliest = (found.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -167,8 +167,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     shortened = (concerned.join(repeats, "doc_id").dropDuplicates(["doc_id"])
                  .select(F.col("doc_id").alias("cut_doc"), cut("text", "starts").alias("c")))
-    copies = firsts.select("digest", F.col("doc_id").alias("first"))
     whole = (F.col("doc_id") > F.col("first")) & (F.col("n_words") >= WINDOW)
-    return (read.drop("phrases").join(copies, "digest").join(shortened, F.col("doc_id") == F.col("cut_doc"), "left")
+    return (read.drop("phrases", "places").join(firsts, "digest").join(shortened, F.col("doc_id") == F.col("cut_doc"), "left")
             .select("doc_id", "n_words", F.when(whole, F.col("n_words")).otherwise(F.coalesce("c.n_removed", F.lit(0))).alias("n_removed"),
                     "digest", F.when(whole, F.lit("")).otherwise(F.col("c.kept")).alias("kept")))
