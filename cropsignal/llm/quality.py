@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsignal.llm.common import draw, land, small_batches, text_or_empty
@@ -118,23 +118,51 @@ def _log_odds(p):
     return F.log(p / (1 - p))
 
 
-def site_records(evidence: DataFrame, strength: float = 50.0) -> DataFrame:
-    """How good each host's and path's documents are: host, path, host_rate, path_rate, prior.
+def variances(groups: DataFrame) -> tuple[float, float]:
+    """How far documents' probabilities vary within groups, and the groups' true rates around those of what holds them.
 
-    ``evidence`` has host, path and log_odds. A path's rate is its documents' mean
-    probability, shrunk to its host's rate as if ``strength`` documents of that rate
-    were added; a host's is shrunk likewise to the rate of all. NULL is a host or path like any other.
+    ``groups`` has n, good and squares (number of documents, sum of their probabilities and of the squares), and of the
+    larger group all_n and all_good. The second variance is what the first doesn't explain of the spread between
+    the groups' means, by analysis of variance.
+    """
+    n, mean = F.col("n"), F.col("good") / F.col("n")
+    sums = groups.agg(F.sum("squares") - F.sum(n * mean ** 2), F.sum(n - 1),
+                      F.sum(n * (mean - F.col("all_good") / F.col("all_n")) ** 2),
+                      F.sum(1 - n / F.col("all_n")), F.sum(n * (1 - n / F.col("all_n")))).first()
+    inside, documents, apart, free, weight = (float(x or 0) for x in sums)
+    within = max(0.0, inside) / documents if documents else 0.0
+    return within, max(0.0, apart - free * within) / weight if weight > 1e-9 else 0.0
+
+
+def shrunk(towards: Column, within: float, between: float) -> Column:
+    """The best guess of a group's rate: its documents' mean (good / n), drawn ``towards`` a prior rate the more, the fewer they are.
+
+    It is never more extreme than if one document more were good and one more bad.
+    """
+    n = F.col("n")
+    own = n * between / (n * between + within) if between > 0 else F.lit(0.0)
+    return F.greatest(1 / (n + 2), F.least((n + 1) / (n + 2), towards + own * (F.col("good") / n - towards)))
+
+
+def site_records(evidence: DataFrame) -> DataFrame:
+    """How good each host's and path's documents are: host, path, prior, host_rate, path_rate.
+
+    ``evidence`` has host, path and log_odds. A path's rate is its documents' mean probability,
+    shrunk to its host's rate; a host's is shrunk likewise to the rate of all. How strongly is estimated
+    from the sites themselves: the less their rates differ beyond chance, the less a small site's own record counts.
+    NULL is a host or path like any other.
     """
     probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    paths = land(evidence.groupBy("host", "path").agg(F.sum(probability).alias("good"), F.count("*").alias("n")),
-                 "path-records")
-    good, n = paths.agg(F.sum("good"), F.sum("n")).first()
-    prior = F.lit(((good or 0.0) + 1) / ((n or 0) + 2))
-    hosts = paths.groupBy("host").agg(((F.sum("good") + strength * prior) / (F.sum("n") + strength)).alias("host_rate"))
-    hosts = hosts.select(F.col("host").alias("of"), prior.alias("prior"), "host_rate")
-    return land(paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).select(
-        "host", "path", "prior", "host_rate",
-        ((F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("path_rate")), "site-records")
+    sums = lambda n, good, squares: [n.alias("n"), F.sum(good).alias("good"), F.sum(squares).alias("squares")]
+    paths = land(evidence.groupBy("host", "path").agg(*sums(F.count("*"), probability, probability ** 2)), "path-records")
+    total, good = paths.agg(F.sum("n"), F.sum("good")).first()
+    prior = F.lit(((good or 0.0) + 1) / ((total or 0) + 2))
+    hosts = paths.groupBy("host").agg(*sums(F.sum("n"), "good", "squares"))
+    found = variances(hosts.withColumns({"all_n": F.lit(total), "all_good": F.lit(good)}))
+    hosts = hosts.select(F.col("host").alias("of"), F.col("n").alias("all_n"), F.col("good").alias("all_good"),
+                         prior.alias("prior"), shrunk(prior, *found).alias("host_rate"))
+    sites = land(paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))), "site-sums")
+    return sites.select("host", "path", "prior", "host_rate", shrunk(F.col("host_rate"), *variances(sites)).alias("path_rate"))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -144,7 +172,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("log_odds", model.udf()(text_or_empty()))
 
 
-def judge(scored: DataFrame, host: str, path: str, strength: float = 50.0, least: float = 0.5) -> DataFrame:
+def judge(scored: DataFrame, host: str, path: str, least: float = 0.5) -> DataFrame:
     """``scored`` rows with ``log_odds`` replaced by a struct column ``quality``: document,
     host, path, good and keep.
 
@@ -155,7 +183,7 @@ def judge(scored: DataFrame, host: str, path: str, strength: float = 50.0, least
     scored twice.
     """
     sites = [F.col(f"`{host}`").cast("string").alias("host"), F.col(f"`{path}`").cast("string").alias("path")]
-    records = site_records(scored.select(*sites, "log_odds"), strength).select(
+    records = site_records(scored.select(*sites, "log_odds")).select(
         F.col("host").alias("h"), F.col("path").alias("p"), "prior", "host_rate", "path_rate")
     own = scored.select(F.struct(*[F.col(f"`{c}`") for c in scored.columns if c != "log_odds"]).alias("row"),
                         *sites, "log_odds")

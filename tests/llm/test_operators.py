@@ -303,6 +303,32 @@ def test_quality_of_odd_rows(spark):
     assert quality.judge(quality.score(docs.limit(0), empty), "source", "lang").count() == 0
 
 
+def test_site_records_equal_plain_sums(spark):
+    rng = np.random.default_rng(5)
+    sizes = {("a", "x"): 200, ("a", "y"): 3, ("b", "x"): 60, ("b", None): 1, (None, "x"): 40}
+    odds = {site: rng.normal(i - 2, 1, n) for i, (site, n) in enumerate(sizes.items())}
+    rows = [(*site, float(x)) for site, own in odds.items() for x in own]
+    found = quality.site_records(spark.createDataFrame(rows, "host string, path string, log_odds double")).collect()
+
+    def rates(groups, wholes, towards):
+        inside = sum(((g - g.mean()) ** 2).sum() for g in groups) / sum(len(g) - 1 for g in groups)
+        apart = sum(len(g) * (g.mean() - w.mean()) ** 2 for g, w in zip(groups, wholes))
+        free = [1 - len(g) / len(w) for g, w in zip(groups, wholes)]
+        between = max(0, apart - sum(free) * inside) / sum(len(g) * f for g, f in zip(groups, free))
+        own = [len(g) * between / (len(g) * between + inside) for g in groups]
+        return [min((len(g) + 1) / (len(g) + 2), max(1 / (len(g) + 2), t + o * (g.mean() - t))) for g, o, t in zip(groups, own, towards)]
+
+    good = {site: 1 / (1 + np.exp(-x)) for site, x in odds.items()}
+    every = np.concatenate(list(good.values()))
+    prior = (every.sum() + 1) / (len(every) + 2)
+    hosts = {h: np.concatenate([g for (host, _), g in good.items() if host == h]) for h in ("a", "b", None)}
+    host = dict(zip(hosts, rates(list(hosts.values()), [every] * 3, [prior] * 3)))
+    path = dict(zip(good, rates(list(good.values()), [hosts[h] for h, _ in good], [host[h] for h, _ in good])))
+    assert len(found) == len(sizes)
+    for r in found:
+        assert np.allclose([r["prior"], r["host_rate"], r["path_rate"]], [prior, host[r["host"]], path[r["host"], r["path"]]])
+
+
 def test_fingerprints_tell_likeness():
     rng = np.random.default_rng(1)
     for share in (0.0, 0.3, 0.8, 1.0):
