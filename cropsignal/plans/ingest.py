@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import landing, payloads, rollup
 from ..operators.audit import daily_coverage, monthly_parse_errors as parse_errors
 from ..operators.audit import region_key_map as key_map
+from ..operators.neighbours import fill_from_nearest
 from ..schema import DAILY_MEASURES, MONTHLY_MEASURES
 from ..session import input_tag, work_dir
 from ..sources.archive import Transport, fetch_responses, range_requests, request_plan
@@ -31,6 +32,11 @@ def land_daily_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return good
 
 
+def nearest_station_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every station's daily record, completed with the same day's readings of the nearest station."""
+    return fill_from_nearest(land_daily_observations(spark, base_dir), Tables(spark, base_dir).locations)
+
+
 def daily_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily readings that cannot be landed, with the reason."""
     t = Tables(spark, base_dir)
