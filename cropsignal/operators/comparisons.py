@@ -16,7 +16,7 @@ from ..schema import CORE_MEASURES
 from ..session import ship_package
 from ..sources.files import land
 
-# Past seasons that a recent one is compared with at a time.
+# Past seasons of similar weather that are stored together.
 BLOCK = 1024
 
 EFFECT_TYPES = {"variable": "string", "beta": "double", "std_error": "double", "p_value": "double",
@@ -61,32 +61,122 @@ def spreads(df: DataFrame, measures: Sequence[str]) -> dict[str, float]:
     return {m: row[m] for m in measures if row[m]}
 
 
+def cut_tree(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where to cut space so that each of 2**depth blocks gets about as many of the ``points``: the axis and place of each cut.
+
+    The halves of cut i are cut by 2i+1 and 2i+2. Each block is halved across its longest side.
+    """
+    axis, at = np.zeros(2 ** depth - 1, np.int64), np.zeros(2 ** depth - 1)
+    own = {0: points}
+    for i in range(len(axis)):
+        held = own.pop(i)
+        if len(held):
+            axis[i] = np.ptp(held, axis=0).argmax()
+            at[i] = np.median(held[:, axis[i]])
+        above = held[:, axis[i]] > at[i]
+        own[2 * i + 1], own[2 * i + 2] = held[~above], held[above]
+    return axis, at
+
+
+def in_blocks(seasons: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``seasons`` with a ``block`` of similar weather, of about BLOCK seasons each.
+
+    A sample of at most some 50,000 tells where to cut; every season gets its block.
+    """
+    n = seasons.count()
+    depth = max(0, math.ceil(math.log2(max(n, 1) / BLOCK))) if measures else 0
+    if not depth:
+        return seasons.withColumn("block", F.lit(0).cast("bigint"))
+    sample = seasons.select(*measures).sample(min(1.0, 50_000 / n), seed=1).toPandas()
+    axis, at = cut_tree(sample.to_numpy(float), depth)
+
+    @F.pandas_udf("bigint")
+    def block(*columns: pd.Series) -> pd.Series:
+        points, node = np.column_stack(columns), np.zeros(len(columns[0]), np.int64)
+        for _ in range(depth):
+            node = 2 * node + 1 + (points[np.arange(len(node)), axis[node]] > at[node])
+        return pd.Series(node - len(axis))
+
+    return seasons.withColumn("block", block(*measures))
+
+
 def analogues(recent: DataFrame, past: DataFrame, nearest: int = 5, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
     """The ``nearest`` past seasons of each recent one by weather, and the disease that they brought.
 
     ``recent`` has region, year and the measures, ``past`` also pathogen_impact; seasons without all measures drop out.
-    Distances are Euclidean, in standard deviations of the past seasons. Past seasons are dealt into blocks of about
-    BLOCK. Each block passes on its nearest few, so few rows travel to the ranking.
+    Distances are Euclidean, in standard deviations of the past seasons. Past seasons are stored in blocks of similar weather. A
+    recent one is compared with the block next to it, then with those others that may hold a nearer season than the last one found there.
     """
+    ship_package(past.sparkSession)
     past = land(past.dropna(subset=list(measures)), "past-seasons")
     scale = spreads(past, measures)
-    blocks = max(1, -(-past.count() // BLOCK))
-    place = lambda m: (F.col(m) / scale[m]).alias(m)
-    held = past.select(F.pmod(F.xxhash64("region", "year"), F.lit(blocks)).alias("block"), F.struct(
-        F.col("region").alias("past_region"), F.col("year").alias("past_year"), F.col("pathogen_impact").alias("past_impact"),
-        *map(place, scale)).alias("season")).groupBy("block").agg(F.collect_list("season").alias("seasons"))
-    asked = recent.dropna(subset=list(measures)).select(
-        "region", "year", *map(place, scale),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"))
-
-    def compared(season: Column) -> Column:
-        squares = [(season[m] - F.col(m)) * (season[m] - F.col(m)) for m in scale]
-        return F.struct(F.sqrt(sum(squares, F.lit(0.0))).alias("distance"), *[season[c].alias(c) for c in ("past_region", "past_year", "past_impact")])
-
-    near = F.slice(F.array_sort(F.transform("seasons", compared)), 1, nearest)
+    axes = list(scale)
+    place = [(F.col(m) / scale[m]).alias(m) for m in axes]
+    # Of past seasons with the very same weather, only the first few can be among the nearest.
+    alike = Window.partitionBy(*axes).orderBy("past_region", "past_year")
+    held = past.select(F.col("region").alias("past_region"), F.col("year").alias("past_year"), F.col("pathogen_impact").cast("double").alias("past_impact"),
+                       *place).withColumn("nth", F.row_number().over(alike)).filter(F.col("nth") <= nearest).drop("nth")
+    held = land(in_blocks(land(held, "past-weather"), axes), "past-blocks")
+    # One row per block.
+    boxes = held.groupBy("block").agg(F.count("*").alias("n"), *[F.min(m).alias(f"low_{m}") for m in axes], *[F.max(m).alias(f"high_{m}") for m in axes]).toPandas()
+    block, full = boxes["block"].to_numpy(), boxes["n"].to_numpy() >= nearest
+    low, high = ([boxes[f"{side}_{m}"].to_numpy(float) for m in axes] for side in ("low", "high"))
+    asked = land(recent.dropna(subset=list(measures)).select("region", "year", *place), "recent-seasons")
+    # A block's visitors are split up if there may be very many.
+    parts = -(-asked.count() // 65_536) or 1
+    kinds = dict(asked.dtypes)
+    own = f"region {kinds['region']}, year {kinds['year']}"
+
+    def to_boxes(seasons: pd.DataFrame) -> np.ndarray:
+        squares = np.zeros((len(seasons), len(block)))
+        for m, a, b in zip(axes, low, high):
+            x = seasons[m].to_numpy(float)[:, None]
+            squares += np.maximum(np.maximum(a - x, x - b), 0) ** 2
+        return np.sqrt(squares)
+
+    def visits(batches):
+        """The first block of each season, or with ``reach`` all others within it."""
+        for batch in batches:
+            for i in range(0, len(batch) if len(block) else 0, 1024):
+                seasons = batch.iloc[i:i + 1024]
+                far = to_boxes(seasons)
+                first = np.where(full | ~full.any(), far, np.inf).argmin(1)
+                if "reach" in seasons:
+                    open_to = far <= seasons["reach"].to_numpy(float)[:, None]
+                    open_to[np.arange(len(seasons)), first] = False
+                    row, column = np.nonzero(open_to)
+                else:
+                    row, column = np.arange(len(seasons)), first
+                yield seasons.iloc[row][["region", "year", *axes]].assign(block=block[column])
+
+    def compared(seasons: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        others = others.sort_values(["past_region", "past_year"], ignore_index=True)
+        found = []
+        for i in range(0, len(seasons) if len(others) else 0, 256):
+            some = seasons.iloc[i:i + 256]
+            squares = np.zeros((len(some), len(others)))
+            for m in axes:
+                squares += (others[m].to_numpy(float) - some[m].to_numpy(float)[:, None]) ** 2
+            far = np.sqrt(squares)
+            near = np.argsort(far, axis=1, kind="stable")[:, :nearest]
+            found.append(pd.concat([some[["region", "year"]].iloc[np.repeat(np.arange(len(some)), near.shape[1])].reset_index(drop=True),
+                                    others[["past_region", "past_year", "past_impact"]].iloc[near.ravel()].reset_index(drop=True)], axis=1)
+                         .assign(distance=np.take_along_axis(far, near, 1).ravel()))
+        columns = ["region", "year", "past_region", "past_year", "distance", "past_impact"]
+        return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)
+
+    def nearest_in_blocks(seasons: DataFrame) -> DataFrame:
+        visitors = seasons.mapInPandas(visits, ", ".join([own, *[f"{m} double" for m in axes], "block bigint"]))
+        visitors = visitors.withColumn("part", F.pmod(F.xxhash64("region", "year"), F.lit(parts)))
+        dealt = held.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+        return visitors.groupBy("block", "part").cogroup(dealt.groupBy("block", "part")).applyInPandas(
+            compared, f"{own}, past_region {kinds['region']}, past_year {kinds['year']}, distance double, past_impact double")
+
+    first = land(nearest_in_blocks(asked), "first-analogues")
+    reach = first.groupBy("region", "year").agg(F.when(F.count("*") >= nearest, F.max("distance")).otherwise(float("inf")).alias("reach"))
+    near = first.unionByName(nearest_in_blocks(asked.join(reach, ["region", "year"])))
     order = Window.partitionBy("region", "year").orderBy("distance", "past_region", "past_year")
-    return (asked.join(held, "block").select("region", "year", F.inline(near))
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest)
+    return (near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest)
             .select("region", "year", "rank", "past_region", "past_year", "distance", "past_impact"))
 
 

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cropsignal.functions.student_t import t_two_sided_p
 from cropsignal.operators import comparisons, neighbours
@@ -146,3 +147,21 @@ def test_equally_near_stations_give_way_to_the_smaller_id(spark):
     places = spark.createDataFrame([("a", 50.0, 10.0), ("c", 51.0, 10.0), ("b", 51.0, 10.0), ("d", 0.0, 0.0)], "location_id string, lat double, lon double")
     found = {r["location_id"]: (r["rain"], r["filled"]) for r in neighbours.fill_from_nearest(days, places, ["rain"]).collect()}
     assert found == {"a": (2.0, ["rain"]), "b": (2.0, []), "c": (3.0, [])}
+
+
+def test_gaps_look_beyond_the_stations_close_by(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CLOSE", 2)
+    day = dt.date(2020, 5, 1)
+    days = spark.createDataFrame([(i, day, None if i < 4 else float(i)) for i in range(6)], "location_id int, obs_date date, rain double")
+    places = spark.createDataFrame([(i, 50.0, 10.0 + i * i) for i in range(6)], "location_id int, lat double, lon double")
+    ids, near = neighbours.close_by(places.select("location_id", F.radians("lat").alias("lat"), F.radians("lon").alias("lon")), 2)
+    assert ids.tolist() == list(range(6)) and near.tolist() == [[0, 1], [1, 0], [2, 1], [3, 2], [4, 3], [5, 4]]
+    found = {r["location_id"]: r["rain"] for r in neighbours.fill_from_nearest(days, places, ["rain"]).collect()}
+    assert found == {0: 4.0, 1: 4.0, 2: 4.0, 3: 4.0, 4: 4.0, 5: 5.0}
+
+
+def test_blocks_hold_similar_seasons(spark, monkeypatch):
+    monkeypatch.setattr(comparisons, "BLOCK", 50)
+    rows = spark.range(400).select(F.col("id").cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("b"))
+    blocks = comparisons.in_blocks(rows, ["a", "b"]).groupBy("block").agg(F.count("*").alias("n"), (F.max("a") - F.min("a")).alias("width")).collect()
+    assert sorted((r["n"], r["width"]) for r in blocks) == [(50, 49.0)] * 8
